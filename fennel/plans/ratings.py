@@ -384,3 +384,23 @@ def top_absolute_residuals(spark: SparkSession, folder: str) -> DataFrame:
     top = ranked_top(pred.select("user_id", "movie_id", "title", "rating", "residual",
                                  "rated_at", "loaded_at"), 10, order)
     return top.select("rank", "user_id", "movie_id", "title", "rating", "residual").orderBy("rank")
+
+
+# --------------------------------------------------------------------------- deliveries
+
+def merge_rating_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rating per (user, movie) after upserting every valid delivered line."""
+    from fennel.sources import drops
+    key = store.source_key(folder, "drops")
+    cat = catalogue(spark, folder)
+    raw = src.read_table(spark, _path(folder, "rating_drop"), src.RATING_DROP_SCHEMA)
+
+    def validated():
+        return drops.validate_lines(raw, cat)
+
+    store.materialise(spark, "drop_quarantine", key, lambda: validated()[1])
+    valid = store.materialise(spark, "drop_valid", key, lambda: validated()[0])
+    state = store.table_path(spark, "current_ratings", key)
+    current = store.remember("current_ratings", key, lambda: drops.upsert_batches(
+        spark, state, fact(spark, folder), valid))
+    return current.select(*drops.CURRENT_COLUMNS)

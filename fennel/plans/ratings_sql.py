@@ -259,3 +259,30 @@ TOP_ABSOLUTE_RESIDUALS_SQL = (f"WITH {SPLIT_CTE},\n{effects_cte(['movie'], [0.0]
                               "SELECT CAST(row_number() OVER (ORDER BY abs(rating - p) DESC, movie_id, user_id, rated_at, loaded_at) AS INTEGER) AS rank, "
                               "user_id, movie_id, title, rating, rating - p AS residual FROM pred "
                               "ORDER BY abs(rating - p) DESC, movie_id, user_id, rated_at, loaded_at LIMIT 10")
+
+MERGE_RATING_DROP_SQL = FACT_CTE + r""",
+lines AS (
+  SELECT drop_id, batch_no, regexp_replace(line, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS text FROM rating_drop
+), firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY text ORDER BY batch_no, drop_id) AS copy FROM lines) WHERE copy = 1
+), dcut AS (SELECT drop_id, batch_no, string_split(text, '::') AS p FROM firsts WHERE length(text) > 0),
+parsed AS (
+  SELECT drop_id, batch_no, CAST(p[1] AS BIGINT) AS user_id, CAST(p[2] AS BIGINT) AS movie_id,
+         CAST(p[3] AS DOUBLE) AS rating, CAST(p[4] AS BIGINT) AS epoch
+  FROM dcut
+  WHERE len(p) = 4 AND regexp_full_match(p[1], '-?[0-9]+') AND regexp_full_match(p[2], '-?[0-9]+')
+    AND regexp_full_match(p[3], '[0-9]+(\.[0-9]+)?') AND regexp_full_match(p[4], '-?[0-9]+')
+), good AS (
+  SELECT * FROM parsed WHERE rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2)
+    AND movie_id IN (SELECT movie_id FROM catalogue)
+), candidates AS (
+  SELECT user_id, movie_id, rating, rated_s AS t, 0 AS is_drop, -1 AS batch_no, -1 AS drop_id FROM fact
+  UNION ALL SELECT user_id, movie_id, rating, epoch, 1, batch_no, drop_id FROM good
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+                               ORDER BY t DESC, is_drop DESC, batch_no DESC, drop_id DESC, rating DESC) AS rn
+  FROM candidates
+)
+SELECT user_id, movie_id, rating, to_timestamp(t) AS rated_at, CASE WHEN is_drop = 1 THEN 'drop' ELSE 'log' END AS source
+FROM ranked WHERE rn = 1"""
+MERGE_RATING_DROP_SQL = "WITH " + MERGE_RATING_DROP_SQL

@@ -42,3 +42,26 @@ def test_matches_reference_sql(spark, folder, name, sql, ordered):
     got = getattr(R, name)(spark, folder).collect()
     want = duck(folder).execute(sql).fetchall()
     assert_same_rows(got, want, ordered=ordered)
+
+
+def test_merge_rating_drop_matches_reference_sql(spark, folder):
+    got = R.merge_rating_drop(spark, folder).collect()
+    want = duck(folder).execute(Q.MERGE_RATING_DROP_SQL).fetchall()
+    assert_same_rows(got, want)
+
+
+def test_upsert_restarts_without_reapplying(spark, folder, tmp_path):
+    from fennel.sources import drops
+    cat = R.catalogue(spark, folder)
+    raw = R.src.read_table(spark, R._path(folder, "rating_drop"), R.src.RATING_DROP_SCHEMA)
+    valid, _ = drops.validate_lines(raw, cat)
+    state = str(tmp_path / "current")
+    # First run sees batches 1..6 only (a stop half-way through the deliveries).
+    part = drops.upsert_batches(spark, state, R.fact(spark, folder), valid.where("batch_no <= 6"))
+    assert part.count() > 0
+    full = drops.upsert_batches(spark, state, R.fact(spark, folder), valid)
+    again = drops.upsert_batches(spark, state, R.fact(spark, folder), valid)
+    one_pass = drops.merge_current(drops.initial_current(R.fact(spark, folder)), valid)
+    cols = drops.CURRENT_COLUMNS
+    assert sorted(full.select(*cols).collect()) == sorted(one_pass.select(*cols).collect())
+    assert sorted(again.select(*cols).collect()) == sorted(full.select(*cols).collect())
