@@ -119,3 +119,7 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def new_id() -> str:
+    return uuid.uuid4().hex[:10]
