@@ -43,3 +43,6 @@ r AS (SELECT entity, min(x) AS lo, (max(x) - min(x)) / 29 AS w FROM x GROUP BY e
 b AS (SELECT x.entity, CASE WHEN r.w = 0 THEN 0 ELSE CAST(ceil((x.x - r.lo) / r.w - 0.5) AS INTEGER) END AS bin, r.lo, r.w
       FROM x JOIN r USING (entity))
 SELECT entity, bin, lo + bin * w AS center_log10, count(*) AS keys FROM b GROUP BY entity, bin, lo, w ORDER BY entity, bin"""
+
+STREAM_WEEKLY_MEAN_RATING_SQL = f"""WITH {FACT_CTE}
+SELECT {WEEK_EXPR} AS week, count(*) AS n, avg(rating) AS mean_rating FROM fact GROUP BY 1 ORDER BY 1"""

@@ -54,31 +54,40 @@ def wine_level_counts(spark: SparkSession, folder: str) -> DataFrame:
         "colour", "quality", "quality_lvl", "n", (F.col("n") / F.col("_t")).alias("share"))
 
 
-def wine_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def wine_correlation_matrix(spark: SparkSession, folder: str, group_size: int = 3) -> DataFrame:
     """Pairwise-complete Pearson correlation of every ordered pair of numeric columns.
 
-    All pairs' moment sums come from one aggregate over the table.
+    Moment sums of the unordered pairs are aggregates over the table, computed in a few
+    passes of ``group_size`` leading columns each (smaller generated code than one
+    78-pair aggregate); each pair then yields both ordered rows.
     """
     w = load_wine_samples(spark, folder)
-    aggs = []
     pairs = list(combinations_with_replacement(range(len(src.NUMERIC)), 2))
-    for i, j in pairs:
-        a, b = F.col(src.NUMERIC[i]).cast("double"), F.col(src.NUMERIC[j]).cast("double")
-        both = a.isNotNull() & b.isNotNull()
-        x, y = F.when(both, a), F.when(both, b)
-        aggs += [F.count(x).alias(f"n_{i}_{j}"), F.sum(x).alias(f"sx_{i}_{j}"), F.sum(y).alias(f"sy_{i}_{j}"),
-                 F.sum(x * x).alias(f"sxx_{i}_{j}"), F.sum(y * y).alias(f"syy_{i}_{j}"),
-                 F.sum(x * y).alias(f"sxy_{i}_{j}")]
-    row = w.agg(*aggs)
-    cells = []
-    for i, j in pairs:
-        m = [F.col(f"{k}_{i}_{j}") for k in ("n", "sx", "sy", "sxx", "syy", "sxy")]
-        r = F.when(F.lit(i == j) & (m[0] >= 2), F.when(
-            stats.pearson_from_moments(*m).isNotNull(), F.lit(1.0))).otherwise(stats.pearson_from_moments(*m))
-        for a, b in {(i, j), (j, i)}:
-            cells.append(F.struct(F.lit(src.NUMERIC[a]).alias("feature_a"), F.lit(src.NUMERIC[b]).alias("feature_b"),
-                                  m[0].cast("bigint").alias("n_pairs"), r.alias("corr")))
-    return row.select(F.inline(F.array(*cells)))
+    parts = []
+    for start in range(0, len(src.NUMERIC), group_size):
+        chunk = [(i, j) for i, j in pairs if start <= i < start + group_size]
+        aggs = []
+        for i, j in chunk:
+            a, b = F.col(src.NUMERIC[i]).cast("double"), F.col(src.NUMERIC[j]).cast("double")
+            both = a.isNotNull() & b.isNotNull()
+            x, y = F.when(both, a), F.when(both, b)
+            aggs += [F.count(x).alias(f"n_{i}_{j}"), F.sum(x).alias(f"sx_{i}_{j}"), F.sum(y).alias(f"sy_{i}_{j}"),
+                     F.sum(x * x).alias(f"sxx_{i}_{j}"), F.sum(y * y).alias(f"syy_{i}_{j}"),
+                     F.sum(x * y).alias(f"sxy_{i}_{j}")]
+        cells = []
+        for i, j in chunk:
+            m = [F.col(f"{k}_{i}_{j}") for k in ("n", "sx", "sy", "sxx", "syy", "sxy")]
+            r = stats.pearson_from_moments(*m)
+            if i == j:
+                r = F.when(r.isNotNull(), F.lit(1.0))
+            for a, b in sorted({(i, j), (j, i)}):
+                cells.append(F.struct(F.lit(src.NUMERIC[a]).alias("feature_a"), F.lit(src.NUMERIC[b]).alias("feature_b"),
+                                      m[0].cast("bigint").alias("n_pairs"), r.alias("corr")))
+        parts.append(w.agg(*aggs).select(F.inline(F.array(*cells))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def wine_feature_histograms(spark: SparkSession, folder: str) -> DataFrame:
