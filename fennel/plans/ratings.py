@@ -255,8 +255,10 @@ def effects_model_report(spark: SparkSession, folder: str) -> DataFrame:
         parts.append(fx.score(fx.predict(test, prefix), prefix.lambdas)
                      .select(F.lit(method).alias("method"), "rmse", "n_missing", "n_test"))
     sweep = _sweep(spark, folder, fx.FOUR_STAGES, FINAL_PENALTY_GRID)
-    best = pick_best_lambda(sweep.select("lambda", "rmse"))
-    reg = (sweep.join(F.broadcast(best.select("lambda")), "lambda")
+    # The best penalty, or 0 when every penalty scored null (as for the final model).
+    best = pick_best_lambda(sweep.select("lambda", "rmse")).select(
+        F.coalesce(F.col("lambda"), F.lit(0.0)).alias("lambda"))
+    reg = (sweep.join(F.broadcast(best), "lambda")
            .select(F.lit("regularised").alias("method"), "rmse", "n_missing", "n_test"))
     out = parts[0]
     for p in parts[1:] + [reg]:

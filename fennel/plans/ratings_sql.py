@@ -185,9 +185,11 @@ def _report_sql() -> str:
     for m, st in methods:
         selects.append(f"(WITH {effects_cte(st, [0.0])}, scored AS ({rmse_select()}) "
                        f"SELECT '{m}' AS method, rmse, n_missing, n_test FROM scored)")
-    selects.append(f"(WITH {effects_cte(FOUR, UNITS)}, scored AS ({rmse_select()}) "
+    selects.append(f"(WITH {effects_cte(FOUR, UNITS)}, scored AS ({rmse_select()}), "
+                   "pick AS (SELECT coalesce((SELECT pen FROM scored WHERE rmse IS NOT NULL "
+                   "ORDER BY rmse, pen LIMIT 1), 0.0) AS pen) "
                    "SELECT 'regularised' AS method, rmse, n_missing, n_test FROM scored "
-                   "WHERE rmse IS NOT NULL ORDER BY rmse, pen LIMIT 1)")
+                   "WHERE pen = (SELECT pen FROM pick))")
     return f"WITH {SPLIT_CTE}\n" + "\nUNION ALL\n".join(selects)
 
 
