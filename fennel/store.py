@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import threading
 import uuid
 from collections.abc import Callable
@@ -22,17 +23,27 @@ _LOCK = threading.RLock()
 _RUN_ID = uuid.uuid4().hex[:12]
 _TABLES: dict[tuple[str, str], str] = {}
 _OBJECTS: dict[tuple[str, str], object] = {}
+_LOCAL_ROOT: str | None = None
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables, from the session's settings."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for intermediate tables, from the session's settings.
+
+    A cluster session must name a shared folder in ``spark.checkpoint.dir``. Only a
+    ``local`` session that names none gets a private scratch folder of its own, which is
+    shared by every job of the process.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "fennel needs a shared folder for intermediate tables: set "
-            "spark.checkpoint.dir (or SparkContext.setCheckpointDir) on the session")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "fennel needs a shared folder for intermediate tables: set "
+                "spark.checkpoint.dir (or SparkContext.setCheckpointDir) on the session")
+        global _LOCAL_ROOT
+        with _LOCK:
+            if _LOCAL_ROOT is None:
+                _LOCAL_ROOT = tempfile.mkdtemp(prefix="fennel-local-")
+            root = _LOCAL_ROOT
     return root.rstrip("/")
 
 
