@@ -106,10 +106,24 @@ def with_occurrence(df: DataFrame, cols: list[str], out: str = "occurrence") ->
     """Number the copies of rows that are equal in ``cols`` (1, 2, ...).
 
     Copies are interchangeable, so any order among them gives the same multiset; this
-    makes a table without a key usable by content-hash draws.
+    makes a table without a key usable by content-hash draws. Copies are numbered inside
+    each input partition first, so a row repeated by a large share of the table is spread
+    over as many tasks as there are input partitions; the per-partition offsets come from
+    a grouped count with at most one row per (group, partition).
     """
-    w = Window.partitionBy(*cols).orderBy(F.lit(1))
-    return df.withColumn(out, F.row_number().over(w))
+    tagged = df.withColumn("_pid", F.spark_partition_id())
+    local = tagged.withColumn(
+        "_i", F.row_number().over(Window.partitionBy(*cols, "_pid").orderBy(F.lit(1))))
+    counts = tagged.groupBy(*cols, "_pid").agg(F.count("*").alias("_c"))
+    offsets = counts.withColumn(
+        "_off", F.sum("_c").over(Window.partitionBy(*cols).orderBy("_pid")
+                                 .rowsBetween(Window.unboundedPreceding, -1))).drop("_c")
+    keys = [*cols, "_pid"]
+    offsets = offsets.select(*[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)], "_off")
+    joined = local.join(offsets, [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(keys)])
+    joined = joined.drop(*[f"_o{i}" for i in range(len(keys))])
+    return (joined.withColumn(out, (F.coalesce("_off", F.lit(0)) + F.col("_i")).cast("int"))
+            .drop("_pid", "_i", "_off"))
 
 
 def leak_free_sides(df: DataFrame, drawn: str, keys: list[str], checked_side: str,

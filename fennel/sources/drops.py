@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fennel import store
@@ -44,9 +44,12 @@ def validate_lines(drops: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, D
                  F.when(f[2].rlike(_DECIMAL), f[2].try_cast("double")).alias("rating"),
                  F.when(f[3].rlike(_INT), f[3].try_cast("bigint")).alias("epoch"))
     t = t.join(known, "movie_id", "left")
-    first = F.row_number().over(
-        Window.partitionBy("text").orderBy("batch_no", "drop_id"))
-    t = t.withColumn("_copy", first)
+    # First delivery per text as a grouped minimum: partial aggregation absorbs a text
+    # repeated by a large share of the lines, and the join back is a skew-splittable
+    # shuffle join instead of a window holding every copy of one text in one task.
+    firsts = t.groupBy("text").agg(F.min(F.struct("batch_no", "drop_id")).alias("_first"))
+    t = (t.join(firsts, "text", "left")
+         .withColumn("_later", ~F.struct("batch_no", "drop_id").eqNullSafe(F.col("_first"))))
     reason = (F.when(F.length("text") == 0, F.lit("empty"))
               .when(F.size("p") != 4, F.lit("field_count"))
               .when(F.col("user_id").isNull(), F.lit("bad_user"))
@@ -54,7 +57,7 @@ def validate_lines(drops: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, D
               .when(F.col("rating").isNull() | ~valid_star(F.col("rating")), F.lit("bad_rating"))
               .when(F.col("epoch").isNull(), F.lit("bad_time"))
               .when(F.col("_known").isNull(), F.lit("unknown_movie"))
-              .when(F.col("_copy") > 1, F.lit("repeat")))
+              .when(F.col("_later"), F.lit("repeat")))
     t = t.withColumn("reason", reason)
     valid = t.where(F.col("reason").isNull()).select(
         "user_id", "movie_id", "rating", F.timestamp_seconds("epoch").alias("rated_at"), "batch_no", "drop_id")
