@@ -54,6 +54,19 @@ def weekly_mean_rating(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.avg("rating").alias("mean_rating"), F.count("*").alias("n")).orderBy("week"))
 
 
+def user_activity_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings, distinct raters, distinct movies and mean rating per calendar year (UTC).
+
+    Sizes the time-bucket effects: how many raters each year holds and how the mean drifts.
+    The year comes from whole UTC days, so it does not depend on the session time zone.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("rated_at")) / 86400).cast("int"))
+    return (fact(spark, folder).groupBy(F.year(day).alias("year"))
+            .agg(F.count("*").alias("n_ratings"), F.count_distinct("user_id").alias("n_users"),
+                 F.count_distinct("movie_id").alias("n_movies"), F.avg("rating").alias("mean_rating"))
+            .orderBy("year"))
+
+
 def weekly_trend_smooth(spark: SparkSession, folder: str) -> DataFrame:
     """LOESS trend (span 0.75, degree 2) of the weekly mean at 80 evenly spaced weeks."""
     weeks = weekly_mean_rating(spark, folder).select(

@@ -19,6 +19,11 @@ SELECT r.movie_id, c.title, r.n FROM ranked r LEFT JOIN catalogue c USING (movie
 WEEKLY_MEAN_RATING_SQL = f"""WITH {FACT_CTE}
 SELECT {WEEK_EXPR} AS week, avg(rating) AS mean_rating, count(*) AS n FROM fact GROUP BY 1 ORDER BY 1"""
 
+USER_ACTIVITY_BY_YEAR_SQL = f"""WITH {FACT_CTE}
+SELECT year(DATE '1970-01-01' + CAST(floor(rated_s / 86400) AS INTEGER)) AS year, count(*) AS n_ratings,
+       count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean_rating
+FROM fact GROUP BY 1 ORDER BY 1"""
+
 GENRE_MEAN_SD_BOUNDS_SQL = f"""WITH {FACT_CTE},
 g AS (SELECT genres, count(*) AS n, avg(rating) AS mean, stddev_samp(rating) AS sd FROM fact GROUP BY genres)
 SELECT genres, n, mean, sd, mean - sd AS lower, mean + sd AS upper FROM g

@@ -81,6 +81,22 @@ def ingest_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     return src.reject_counts(rating_log(spark, folder), catalogue(spark, folder))
 
 
+def catalogue_reject_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue lines left out of the catalogue, with line number, text and reason.
+
+    Reasons: no_separator (no ``::``), bad_id (not an integer id) and repeated_id (a
+    later line of an id that an earlier line already defined).
+    """
+    return catalogue_tables(spark, folder)[1].select("line_no", "line", "reason").orderBy("line_no")
+
+
+def rating_drop_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered rating lines by validation outcome, every reason listed, with shares."""
+    from fennel.sources import drops
+    raw, valid, quarantine = _drop_tables(spark, folder)
+    return drops.outcome_counts(raw, valid, quarantine)
+
+
 # --------------------------------------------------------------------------- splits
 
 def _with_time_keys(df: DataFrame) -> DataFrame:
@@ -390,8 +406,8 @@ def top_absolute_residuals(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- deliveries
 
-def merge_rating_drop(spark: SparkSession, folder: str) -> DataFrame:
-    """Current rating per (user, movie) after upserting every valid delivered line."""
+def _drop_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Delivered lines, their valid part and their quarantine (the last two written)."""
     from fennel.sources import drops
     key = store.source_key(folder, "drops")
     cat = catalogue(spark, folder)
@@ -400,8 +416,16 @@ def merge_rating_drop(spark: SparkSession, folder: str) -> DataFrame:
     def validated():
         return drops.validate_lines(raw, cat)
 
-    store.materialise(spark, "drop_quarantine", key, lambda: validated()[1])
+    quarantine = store.materialise(spark, "drop_quarantine", key, lambda: validated()[1])
     valid = store.materialise(spark, "drop_valid", key, lambda: validated()[0])
+    return raw, valid, quarantine
+
+
+def merge_rating_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rating per (user, movie) after upserting every valid delivered line."""
+    from fennel.sources import drops
+    key = store.source_key(folder, "drops")
+    _, valid, _ = _drop_tables(spark, folder)
     state = store.table_path(spark, "current_ratings", key)
     current = store.remember("current_ratings", key, lambda: drops.upsert_batches(
         spark, state, fact(spark, folder), valid))

@@ -288,3 +288,35 @@ parsed AS (
 SELECT user_id, movie_id, rating, to_timestamp(t) AS rated_at, CASE WHEN is_drop = 1 THEN 'drop' ELSE 'log' END AS source
 FROM ranked WHERE rn = 1"""
 MERGE_RATING_DROP_SQL = "WITH " + MERGE_RATING_DROP_SQL
+
+CATALOGUE_REJECT_LINES_SQL = f"""WITH {CATALOGUE_CTE}
+SELECT line_no, line, CASE WHEN p1 = 0 THEN 'no_separator' ELSE 'bad_id' END AS reason FROM parts2
+WHERE NOT (p1 > 0 AND regexp_full_match(id_text, '-?[0-9]+') AND TRY_CAST(id_text AS BIGINT) IS NOT NULL)
+UNION ALL
+SELECT p.line_no, p.line, 'repeated_id' FROM parts2 p JOIN accepted a USING (line_no)
+JOIN catalogue c ON c.movie_id = a.movie_id WHERE a.line_no <> c.line_no
+ORDER BY line_no"""
+
+RATING_DROP_QUARANTINE_COUNTS_SQL = f"""WITH {CATALOGUE_CTE},
+lines AS (
+  SELECT drop_id, batch_no, text, string_split(text, '::') AS p,
+         row_number() OVER (PARTITION BY text ORDER BY batch_no, drop_id) AS copy
+  FROM (SELECT drop_id, batch_no, regexp_replace(line, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') AS text
+        FROM rating_drop)
+), typed AS (
+  SELECT *, CASE WHEN regexp_full_match(p[3], '[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(p[3] AS DOUBLE) END AS rating
+  FROM lines
+), tagged AS (
+  SELECT CASE WHEN length(text) = 0 THEN 'empty'
+              WHEN len(p) <> 4 THEN 'field_count'
+              WHEN NOT regexp_full_match(p[1], '-?[0-9]+') OR TRY_CAST(p[1] AS BIGINT) IS NULL THEN 'bad_user'
+              WHEN NOT regexp_full_match(p[2], '-?[0-9]+') OR TRY_CAST(p[2] AS BIGINT) IS NULL THEN 'bad_movie'
+              WHEN rating IS NULL OR NOT (rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2)) THEN 'bad_rating'
+              WHEN NOT regexp_full_match(p[4], '-?[0-9]+') OR TRY_CAST(p[4] AS BIGINT) IS NULL THEN 'bad_time'
+              WHEN TRY_CAST(p[2] AS BIGINT) NOT IN (SELECT movie_id FROM catalogue) THEN 'unknown_movie'
+              WHEN copy > 1 THEN 'repeat' ELSE 'ok' END AS reason
+  FROM typed
+), reasons(reason, ord) AS (VALUES ('empty', 0), ('field_count', 1), ('bad_user', 2), ('bad_movie', 3),
+  ('bad_rating', 4), ('bad_time', 5), ('unknown_movie', 6), ('repeat', 7), ('ok', 8))
+SELECT r.reason, count(t.reason) AS n, count(t.reason) / (SELECT count(*) FROM rating_drop) AS share
+FROM reasons r LEFT JOIN tagged t USING (reason) GROUP BY r.reason, r.ord ORDER BY r.ord"""

@@ -25,6 +25,9 @@ from fennel.sources.ratings import strip_edges, valid_star
 _INT = r"^-?[0-9]+$"
 _DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
 CURRENT_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "source"]
+# Validation outcomes of a delivered line, in the order the checks apply; 'ok' last.
+OUTCOMES = ["empty", "field_count", "bad_user", "bad_movie", "bad_rating", "bad_time",
+            "unknown_movie", "repeat", "ok"]
 
 
 def validate_lines(drops: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -123,3 +126,22 @@ def upsert_batches(spark: SparkSession, state_dir: str, fact: DataFrame, valid_l
         return current
     merge_current(current, pending).write.mode("errorifexists").parquet(f"{state_dir}/v={newest}")
     return spark.read.parquet(f"{state_dir}/v={newest}")
+
+
+def outcome_counts(lines: DataFrame, valid: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Delivered lines per outcome (every outcome listed) with their share of all lines.
+
+    Both inputs are reduced to per-outcome counts before anything is combined, so the
+    final join and total touch only a handful of rows.
+    """
+    spark = lines.sparkSession
+    per = (quarantine.groupBy("reason").agg(F.count("*").alias("n"))
+           .unionByName(valid.agg(F.count("*").alias("n")).select(F.lit("ok").alias("reason"), "n")))
+    order = spark.createDataFrame([(r, i) for i, r in enumerate(OUTCOMES)], "reason string, ord int")
+    out = order.join(per, "reason", "left").select(
+        "reason", "ord", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+    total = lines.agg(F.count("*").alias("total"))
+    # A one-row total attached to the nine outcome rows.
+    return (out.crossJoin(F.broadcast(total))
+            .select("reason", "n", F.try_divide(F.col("n"), F.col("total")).alias("share"), "ord")
+            .orderBy("ord").drop("ord"))

@@ -138,13 +138,17 @@ def reject_counts(log: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     tagged = rejection_reason(log.select(*RATING_LOG_SCHEMA.fieldNames()),
                               catalogue.select("movie_id"))
-    # Copies are equal in every column, so they share a reason; count each group once
-    # as its reason and the rest as repeats. Grouping on all columns spreads hot movies.
+    # Copies are equal in every column, so they share a reason. An invalid reason comes
+    # first and holds for every copy; among valid copies one is ok and the rest repeats.
+    # Grouping on all columns spreads hot movies.
     groups = tagged.groupBy(*RATING_LOG_SCHEMA.fieldNames(), "reason").agg(F.count("*").alias("c"))
+    valid = F.col("reason").isNull()
     per_reason = groups.select(
         F.explode(F.array(
-            F.struct(F.coalesce("reason", F.lit("ok")).alias("reason"), F.lit(1).alias("n")),
-            F.struct(F.lit("repeat").alias("reason"), (F.col("c") - 1).alias("n")))).alias("r")
+            F.struct(F.coalesce("reason", F.lit("ok")).alias("reason"),
+                     F.when(valid, F.lit(1)).otherwise(F.col("c")).alias("n")),
+            F.struct(F.lit("repeat").alias("reason"),
+                     F.when(valid, F.col("c") - 1).otherwise(F.lit(0)).alias("n")))).alias("r")
     ).select("r.*")
     totals = per_reason.groupBy("reason").agg(F.sum("n").cast("bigint").alias("n"))
     spark = log.sparkSession

@@ -14,6 +14,7 @@ CASES = [
     ("rating_value_counts", Q.RATING_VALUE_COUNTS_SQL, True),
     ("most_rated_movies", Q.MOST_RATED_MOVIES_SQL, False),
     ("weekly_mean_rating", Q.WEEKLY_MEAN_RATING_SQL, True),
+    ("user_activity_by_year", Q.USER_ACTIVITY_BY_YEAR_SQL, True),
     ("genre_mean_sd_bounds", Q.GENRE_MEAN_SD_BOUNDS_SQL, False),
     ("ratings_per_movie_histogram", Q.RATINGS_PER_MOVIE_HISTOGRAM_SQL, True),
     ("ratings_per_user_histogram", Q.RATINGS_PER_USER_HISTOGRAM_SQL, True),

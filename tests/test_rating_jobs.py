@@ -10,6 +10,8 @@ CASES = [
     ("parse_movie_lines", Q.PARSE_MOVIE_LINES_SQL, False),
     ("load_ratings", Q.LOAD_RATINGS_SQL, False),
     ("ingest_reject_counts", Q.INGEST_REJECT_COUNTS_SQL, True),
+    ("catalogue_reject_lines", Q.CATALOGUE_REJECT_LINES_SQL, True),
+    ("rating_drop_quarantine_counts", Q.RATING_DROP_QUARANTINE_COUNTS_SQL, True),
     ("holdout_split", Q.HOLDOUT_SPLIT_SQL, False),
     ("train_test_split", Q.TRAIN_TEST_SPLIT_SQL, False),
     ("rmse_naive", Q.RMSE_NAIVE_SQL, False),
