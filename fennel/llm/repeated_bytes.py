@@ -31,6 +31,7 @@ from fennel.operators.relational import bounded_broadcast
 
 LENGTH, GRAM = 100, 24
 SLIDE = LENGTH - GRAM + 1
+SIDE = (LENGTH - GRAM) // 2
 CHUNK_BYTES = 4_000_000
 SORT_BYTES = 1_000_000
 MOST_SEGMENTS = 50_000
@@ -61,9 +62,10 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
 def segments(data: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
     """Stretches of 100-byte strings with one anchor; none crosses a document's end.
 
-    ``begin`` and ``stop`` bound the bytes, ``anchor`` and ``content`` are hashes.
+    ``begin`` and ``stop`` bound the bytes, ``middle`` is the anchor's place among them, and
+    ``anchor`` and ``content`` are hashes.
     """
-    none = pd.DataFrame({"begin": [], "stop": [], "anchor": [], "content": []}, dtype=np.int64)
+    none = pd.DataFrame({"begin": [], "stop": [], "middle": [], "anchor": [], "content": []}, dtype=np.int64)
     if len(data) < LENGTH:
         return none
     grams = gram_hashes(data)
@@ -87,7 +89,7 @@ def segments(data: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
     content = _mix((anchor - begin).astype(np.uint64) * np.uint64(1000) + (last - begin).astype(np.uint64))
     for k in range(0, LENGTH + SLIDE, GRAM):  # grams that together cover all bytes
         content = _mix(content * np.uint64(_PRIME) + grams[np.minimum(begin + k, last + LENGTH - GRAM)])
-    return pd.DataFrame({"begin": begin, "stop": last + LENGTH, "anchor": grams[anchor].view(np.int64),
+    return pd.DataFrame({"begin": begin, "stop": last + LENGTH, "middle": anchor - begin, "anchor": grams[anchor].view(np.int64),
                          "content": content.view(np.int64)})
 
 
@@ -128,17 +130,32 @@ def _read_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             data = text.encode("utf-8", "surrogatepass")
             for w in wanted:
                 if not w["many"]:
-                    rows.append((w["anchor"], doc_id, tie, w["begin"], data[w["begin"]:w["stop"]], False))
+                    rows.append((w["anchor"], doc_id, tie, w["begin"], w["middle"], data[w["begin"]:w["stop"]], False))
                     continue
                 for i in range(w["begin"], w["stop"] - LENGTH + 1):
                     key = hashlib.blake2b(data[i:i + LENGTH], digest_size=8).digest()
-                    rows.append((int.from_bytes(key, "little", signed=True), doc_id, tie, i, b"", True))
-        yield pd.DataFrame(rows, columns=["anchor", "id", "tie", "begin", "bytes", "many"])
+                    rows.append((int.from_bytes(key, "little", signed=True), doc_id, tie, i, 0, b"", True))
+        yield pd.DataFrame(rows, columns=["anchor", "id", "tie", "begin", "middle", "bytes", "many"])
+
+
+def _may_match(rows: pd.DataFrame) -> np.ndarray:
+    """Segments that agree with another one right before or right after the common anchor.
+
+    A string of 100 bytes around an anchor of 24 takes at least 38 bytes from one side of it.
+    """
+    sides = [[b[m - SIDE:m] if m >= SIDE else None for b, m in zip(rows["bytes"], rows["middle"])],
+             [b[m + GRAM:m + GRAM + SIDE] if len(b) >= m + GRAM + SIDE else None for b, m in zip(rows["bytes"], rows["middle"])]]
+    out = np.zeros(len(rows), bool)
+    for side in sides:
+        keys = pd.DataFrame({"anchor": rows["anchor"].to_numpy(), "side": side})
+        out |= keys.duplicated(keep=False).to_numpy() & keys["side"].notna().to_numpy()
+    return out
 
 
 def _sort_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Spans of strings that start earlier in another segment with the same anchor."""
     for rows in key_runs(batches, "anchor"):
+        rows = rows[_may_match(rows)]
         size = rows["bytes"].str.len().to_numpy()
         # Whole anchors go into one chunk of about SORT_BYTES.
         chunk = pd.Series(np.cumsum(size) // SORT_BYTES).groupby(rows["anchor"].to_numpy()).transform("min")
@@ -195,7 +212,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     if not rows.where("n > 1").isEmpty():
         long_texts = long_texts.dropDuplicates(["id", "tie"])
     place = "id long, tie int, begin long, stop long"
-    within = written(long_texts.mapInPandas(_find_segments, place + ", anchor long, content long, covered boolean"), "segments")
+    within = written(long_texts.mapInPandas(_find_segments, place + ", middle int, anchor long, content long, covered boolean"), "segments")
     # Most anchors occur once; only the others go on.
     anchors = written(within.where("not covered").groupBy("anchor").agg(
         F.count("*").alias("n"), (F.min("content") < F.max("content")).alias("differs"))
@@ -204,11 +221,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = within.where("not covered").join(bounded_broadcast(anchors, BROADCAST_ANCHORS), "anchor")
     judged = written(shared.withColumn("again", F.lag("content").over(same).eqNullSafe(F.col("content"))), "judged")
     wanted = written(judged.where("differs and not again").groupBy("id", "tie").agg(
-        F.collect_list(F.struct("anchor", "begin", "stop", "many")).alias("wanted")), "wanted")
+        F.collect_list(F.struct("anchor", "begin", "stop", "middle", "many")).alias("wanted")), "wanted")
     read = written(long_texts.join(bounded_broadcast(wanted, BROADCAST_ROWS), ["id", "tie"]).mapInPandas(
-        _read_segments, "anchor long, id long, tie int, begin long, bytes binary, many boolean"), "segment_bytes")
+        _read_segments, "anchor long, id long, tie int, begin long, middle int, bytes binary, many boolean"), "segment_bytes")
     sorted_out = (read.where("not many").repartition("anchor").sortWithinPartitions("anchor")
-                  .select("anchor", "id", "tie", "begin", "bytes").mapInPandas(_sort_segments, place))
+                  .select("anchor", "id", "tie", "begin", "middle", "bytes").mapInPandas(_sort_segments, place))
     earlier = Window.partitionBy("anchor").orderBy("id", "tie", "begin")
     one_by_one = read.where("many").select("id", "tie", "begin", (F.col("begin") + LENGTH).alias("stop"),
                                            (F.row_number().over(earlier) > 1).alias("again")).where("again").drop("again")

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fennel.llm.common import written
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -90,10 +92,10 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     Counts are summed before anything is shuffled or joined, so a host with a large share
     of all pages costs no more than another. Rows with a null are ignored.
     """
-    # One row per host from here on.
-    hosts = (outcomes.where(F.col("good").isNotNull() & F.col("host").isNotNull())
-             .groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("good").cast("int")).alias("good"))
-             .select("host", "n", "good", *name_levels(F.col("host"))))
+    # One row per host from here on, written once for the three levels.
+    hosts = written(outcomes.where(F.col("good").isNotNull() & F.col("host").isNotNull())
+                    .groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("good").cast("int")).alias("good"))
+                    .select("host", "n", "good", *name_levels(F.col("host"))), "hosts")
     total = hosts.agg(F.try_divide(F.sum("good") + F.lit(0.5), F.sum("n") + F.lit(1.0)).alias("prior"))
     above, keys = total, []
     for level in LEVELS:
