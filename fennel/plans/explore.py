@@ -118,15 +118,16 @@ def dev_sample_ratings(spark: SparkSession, folder: str, n: int = 100_000, seed:
     return drawn.where("drawn").select(*FACT_COLUMNS)
 
 
-def approx_distinct_raters(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per movie and over all movies.
+def approx_distinct_raters(spark: SparkSession, folder: str, log_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct raters per movie and over all movies.
 
-    With ``rsd`` = 1 % relative standard deviation, estimates fall well inside 5 %.
+    Sketches keep small sets as they are, so small counts are exact; with 2^14 buckets large
+    ones are off by about 1 %. The overall row merges the movies' sketches.
     """
-    f = fact(spark, folder)
-    per_movie = f.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("raters"))
-    overall = f.agg(F.lit(None).cast("bigint").alias("movie_id"),
-                    F.approx_count_distinct("user_id", rsd).alias("raters"))
+    sketches = fact(spark, folder).groupBy("movie_id").agg(F.hll_sketch_agg("user_id", log_buckets).alias("s"))
+    per_movie = sketches.select("movie_id", F.hll_sketch_estimate("s").alias("raters"))
+    overall = sketches.agg(F.hll_union_agg("s").alias("s")).where("s is not null").select(
+        F.lit(None).cast("bigint").alias("movie_id"), F.hll_sketch_estimate("s").alias("raters"))
     return per_movie.unionByName(overall)
 
 

@@ -426,7 +426,7 @@ def merge_rating_drop(spark: SparkSession, folder: str) -> DataFrame:
     from fennel.sources import drops
     key = store.source_key(folder, "drops")
     _, valid, _ = _drop_tables(spark, folder)
-    state = store.table_path(spark, "current_ratings", key)
+    state = store.state_path(spark, "current_ratings", key)
     current = store.remember("current_ratings", key, lambda: drops.upsert_batches(
         spark, state, fact(spark, folder), valid))
     return current.select(*drops.CURRENT_COLUMNS)

@@ -11,14 +11,16 @@ from fennel.streaming import ingest
 
 
 def _paths(spark, folder) -> ingest.StreamPaths:
-    return ingest.paths_under(store.table_path(spark, "stream", store.source_key(folder)))
+    return ingest.paths_under(store.state_path(spark, "stream", store.source_key(folder)))
 
 
 def _run_ingest(spark, folder) -> ingest.StreamPaths:
     def run():
         paths = _paths(spark, folder)
-        fact_q, bad_q = ingest.ingest_stream(spark, folder, catalogue(spark, folder), paths,
-                                             file_glob="rating_log.parquet")
+        table = f"{folder}/rating_log.parquet"
+        # The table is one file or a folder of part files.
+        source, pattern = (table, None) if store.is_folder(spark, table) else (folder, "rating_log.parquet")
+        fact_q, bad_q = ingest.ingest_stream(spark, source, catalogue(spark, folder), paths, file_glob=pattern)
         fact_q.awaitTermination()
         bad_q.awaitTermination()
         return paths

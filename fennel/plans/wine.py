@@ -102,13 +102,18 @@ def wine_density_by_level(spark: SparkSession, folder: str) -> DataFrame:
     return d.select("colour", "feature", "quality_lvl", "i", "x", "density")
 
 
-def split_table(spark: SparkSession, folder: str, p: float = SPLIT_P, seed: int = SEED) -> DataFrame:
-    """Unified wines with side 'train' / 'test': exactly ceil(p*n) train rows per grade."""
+def split_table(spark: SparkSession, folder: str, p: float = SPLIT_P, seed: int = SEED,
+                complete: bool = False) -> DataFrame:
+    """Unified wines with side 'train' / 'test': exactly ceil(p*n) train rows per grade.
+
+    With ``complete``, wines with a null measure are left out before the split.
+    """
     def build():
-        w = with_occurrence(load_wine_samples(spark, folder), src.NUMERIC + ["colour"], "copy")
+        wines = load_wine_samples(spark, folder)
+        w = with_occurrence(wines.dropna(subset=src.NUMERIC) if complete else wines, src.NUMERIC + ["colour"], "copy")
         drawn = exact_stratified_draw(w, ["quality_lvl"], p, seed, src.NUMERIC + ["colour", "copy"], salt="wine")
         return drawn.withColumn("side", F.when(F.col("drawn"), "train").otherwise("test")).drop("drawn", "copy")
-    return store.materialise(spark, "wine_split", store.source_key(folder, p, seed), build)
+    return store.materialise(spark, "wine_split", store.source_key(folder, p, seed, complete), build)
 
 
 def wine_stratified_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,15 +7,12 @@ over an ordering key, merging is associative and idempotent: applying all pendin
 batches in one pass gives the same table as applying them one by one in batch order,
 and re-applying a batch changes nothing.
 
-State lives in a folder of versions ``v=<last batch applied>``; each version is written
-to a new folder and is complete once Spark's ``_SUCCESS`` marker exists, so a stopped
-job restarts from the newest complete version and applies only later batches.
+State lives in a folder of versions, numbered by the last batch applied. A stopped job
+restarts from the newest complete version and applies only later batches.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,38 +91,23 @@ def initial_current(fact: DataFrame) -> DataFrame:
     return merge_current(start, empty)
 
 
-def _versions(spark: SparkSession, state_dir: str) -> list[int]:
-    """Complete versions in the state folder (any Hadoop file system)."""
-    out = []
-    for name in store.list_children(spark, state_dir):
-        m = re.fullmatch(r"v=(-?\d+)", name)
-        if m and store.path_exists(spark, f"{state_dir}/{name}/_SUCCESS"):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
 def upsert_batches(spark: SparkSession, state_dir: str, fact: DataFrame, valid_lines: DataFrame) -> DataFrame:
     """Bring the current-rating table in ``state_dir`` up to the newest delivered batch.
 
-    Starts from the newest complete version (or the log alone), merges every batch newer
-    than that version in one pass, and writes the result as a new version.
+    Merges the newest complete version, the log as it is now and every batch newer than that
+    version, and writes the result as a new version. The log is merged on every run: a winner
+    is a maximum, so rows merged before change nothing and new ones count.
     """
-    done = _versions(spark, state_dir)
+    done = store.latest_version(spark, state_dir)
+    last = done[0] if done else 0
+    current = initial_current(fact)
     if done:
-        last = done[-1]
-        current = spark.read.parquet(f"{state_dir}/v={last}")
-    else:
-        last = 0
-        current = initial_current(fact)
+        current = current.unionByName(spark.read.parquet(done[1]))
     pending = valid_lines.where(F.col("batch_no") > last)
-    newest = pending.agg(F.max("batch_no")).first()[0]
-    if newest is None:
-        if not done:
-            current.write.mode("errorifexists").parquet(f"{state_dir}/v=0")
-            return spark.read.parquet(f"{state_dir}/v=0")
-        return current
-    merge_current(current, pending).write.mode("errorifexists").parquet(f"{state_dir}/v={newest}")
-    return spark.read.parquet(f"{state_dir}/v={newest}")
+    newest = pending.agg(F.max("batch_no")).first()[0] or last
+    target = store.new_version(state_dir, newest)
+    merge_current(current, pending).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def outcome_counts(lines: DataFrame, valid: DataFrame, quarantine: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import threading
+import time
 import uuid
 from collections.abc import Callable
 
@@ -60,6 +62,11 @@ def table_path(spark: SparkSession, name: str, key: str) -> str:
     return f"{run_folder(spark)}/{name}-{_key_suffix(key)}"
 
 
+def state_path(spark: SparkSession, name: str, key: str) -> str:
+    """Folder of state that outlives this process, the same for every run over the same input."""
+    return f"{checkpoint_root(spark)}/fennel-state/{name}-{_key_suffix(key)}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder when it is not set yet."""
     sc = spark.sparkContext
@@ -78,7 +85,8 @@ def materialise(spark: SparkSession, name: str, key: str,
     with _LOCK:
         path = _TABLES.get(cache_key)
     if path is None:
-        path = table_path(spark, name, key)
+        # Each attempt has a folder of its own, so a failed write blocks no later one.
+        path = f"{table_path(spark, name, key)}-{new_id()}"
         df = build()
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -124,6 +132,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
@@ -134,3 +147,22 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 def new_id() -> str:
     return uuid.uuid4().hex[:10]
+
+
+def latest_version(spark: SparkSession, folder: str) -> tuple[int, str] | None:
+    """Number and path of the newest complete version ``v=<number>-<time written>`` in ``folder``.
+
+    A version is complete once Spark has marked the write as successful; folders that a
+    stopped job left half-written are passed over.
+    """
+    done = []
+    for name in list_children(spark, folder):
+        m = re.fullmatch(r"v=(\d+)-(\d+)", name)
+        if m and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            done.append((int(m[1]), int(m[2]), f"{folder}/{name}"))
+    return (max(done)[0], max(done)[2]) if done else None
+
+
+def new_version(folder: str, number: int) -> str:
+    """Path for one attempt to write version ``number``."""
+    return f"{folder}/v={number}-{time.time_ns()}"

@@ -5,16 +5,16 @@ catalogue (a static table joined to the stream), drops re-delivered copies and a
 to the rating fact through Spark's file sink, whose commit log makes the output
 exactly-once across stops and restarts. Invalid rows go to a quarantine sink.
 
-De-duplication keys on all five columns and holds keys until the watermark on
-``loaded_at`` passes them: copies of a row share its ``loaded_at``, so a copy can only
-repeat while the stream is still near that load time, and the state stays bounded by
-the watermark delay instead of growing with the whole log. The watermark is on load
-time, not rating time, so rows rated long before they were loaded are never dropped.
+De-duplication keys on all five columns and keeps every key it has seen. Files may arrive in
+any order, so no watermark could expire keys without dropping rows or letting copies in.
+The state therefore grows with the log; on a large one, set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which keeps it on
+the executors' disks.
 
 ``weekly_stream`` reads the fact sink as a stream and keeps per-week counts and sums in
 streaming state (no watermark: weeks are few and late rows must still count). Each
-micro-batch writes the complete, small weekly table as a new snapshot folder
-``v=<batch>``; readers take the newest complete snapshot.
+micro-batch writes the complete, small weekly table as a new snapshot; readers take the
+newest complete one.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ from fennel import store
 from fennel.functions.timebuckets import week_of
 from fennel.sources.ratings import FACT_KEY, RATING_LOG_SCHEMA, rejection_reason
 
-DEDUP_DELAY = "7 days"
-
 
 @dataclass
 class StreamPaths:
@@ -63,7 +61,6 @@ def ingest_stream(spark: SparkSession, source_dir: str, catalogue: DataFrame, pa
     tagged = rejection_reason(log, catalogue.select("movie_id"))
     cat = F.broadcast(catalogue.select("movie_id", "title", "genres"))
     valid = (tagged.where(F.col("reason").isNull()).drop("reason")
-             .withWatermark("loaded_at", DEDUP_DELAY)
              .dropDuplicates(FACT_KEY)
              .join(cat, "movie_id")
              .select("user_id", "movie_id", "rating", F.timestamp_seconds("rated_at").alias("rated_at"),
@@ -79,14 +76,6 @@ def ingest_stream(spark: SparkSession, source_dir: str, catalogue: DataFrame, pa
     return start(valid, paths.fact, "fact"), start(invalid, paths.quarantine, "quarantine")
 
 
-def _latest_snapshot(spark: SparkSession, folder: str) -> int | None:
-    done = []
-    for name in store.list_children(spark, folder):
-        if name.startswith("v=") and name[2:].isdigit() and store.path_exists(spark, f"{folder}/{name}/_SUCCESS"):
-            done.append(int(name[2:]))
-    return max(done) if done else None
-
-
 def weekly_stream(spark: SparkSession, paths: StreamPaths, fact_schema, available_now: bool = True):
     """Start the weekly aggregate over the fact sink; returns the StreamingQuery."""
     facts = spark.readStream.schema(fact_schema).parquet(paths.fact)
@@ -94,13 +83,9 @@ def weekly_stream(spark: SparkSession, paths: StreamPaths, fact_schema, availabl
         F.count("*").alias("n"), F.sum("rating").alias("rating_sum"))
 
     def write_snapshot(batch: DataFrame, batch_id: int):
-        target = f"{paths.weekly}/v={batch_id}"
-        if store.path_exists(spark, f"{target}/_SUCCESS"):
-            return  # this batch was written before a restart
-        if store.path_exists(spark, target):
-            target = f"{paths.weekly}/partial-{batch_id}-{store.new_id()}"
+        # A batch repeated after a stop is written again; equal snapshots do no harm.
         batch.select("week", "n", (F.col("rating_sum") / F.col("n")).alias("mean_rating")) \
-            .coalesce(1).write.mode("errorifexists").parquet(target)
+            .coalesce(1).write.parquet(store.new_version(paths.weekly, batch_id))
 
     w = (agg.writeStream.outputMode("complete").foreachBatch(write_snapshot)
          .option("checkpointLocation", f"{paths.checkpoints}/weekly"))
@@ -110,7 +95,7 @@ def weekly_stream(spark: SparkSession, paths: StreamPaths, fact_schema, availabl
 
 def read_weekly(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The newest complete weekly snapshot (empty table before the first batch)."""
-    v = _latest_snapshot(spark, paths.weekly)
-    if v is None:
+    newest = store.latest_version(spark, paths.weekly)
+    if newest is None:
         return spark.createDataFrame([], "week date, n bigint, mean_rating double")
-    return spark.read.parquet(f"{paths.weekly}/v={v}")
+    return spark.read.parquet(newest[1])
