@@ -98,8 +98,10 @@ def log_ratios(pairs: DataFrame) -> np.ndarray:
     counts = np.zeros((2, SIDE, SIDE))
     for r in pairs.collect():
         counts[int(r["random"]), r["pair"] // SIDE, r["pair"] % SIDE] = r["n"]
-    smooth = counts + 1.0
-    chance = smooth / smooth.sum(axis=2, keepdims=True)
+    # After a rare character the next one is judged by how common it is anywhere.
+    single = counts.sum(axis=1, keepdims=True) + 1.0
+    single /= single.sum(axis=2, keepdims=True)
+    chance = (counts + SIDE * single) / (counts.sum(axis=2, keepdims=True) + SIDE)
     return np.log(0.5 * chance[1] + 0.5 / SIDE) - np.log(chance[0])
 
 
