@@ -74,12 +74,14 @@ def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 def similar_lines(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """``node, component`` of lines with a near duplicate of other text."""
     keys = signed.select("node", F.explode("keys").alias("band"))
-    shared = written(keys.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                     .where("low < high"), "bands")
-    members = keys.join(bounded_broadcast(shared, BROADCAST_ROWS), "band")
-    links = written(members.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("node").alias("b")),
-                                                     F.struct(F.col("node").alias("a"), F.col("high").alias("b")))).alias("l"))
-                    .select("l.*").where("a < b").distinct(), "line_links")
+    shared = written(keys.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
+                     .where("n > 1"), "bands")
+    # Most shared bands hold two lines, which are their own smallest and largest member.
+    members = keys.join(bounded_broadcast(shared.where("n > 2"), BROADCAST_ROWS), "band")
+    others = members.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("node").alias("b")),
+                                              F.struct(F.col("node").alias("a"), F.col("high").alias("b")))).alias("l"))
+    links = written(shared.where("n = 2").select(F.col("low").alias("a"), F.col("high").alias("b"))
+                    .unionByName(others.select("l.*").where("a < b")).distinct(), "line_links")
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = written(_texts(docs, signed.select("node", "first_doc").join(ends, "node"))
                     .select("node", _run_set(F.col("line")).alias("runs")), "line_runs")
@@ -105,8 +107,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     places = written(numbered_lines(docs).select("doc_id", "text_hash", "at", F.xxhash64("line").alias("node"))
                      .join(bounded_broadcast(nodes, BROADCAST_ROWS), "node"), "places")
     place = F.struct("text_hash", "at")
-    stays = (places.where(F.col("doc_id").eqNullSafe(F.col("keeps"))).groupBy("component").agg(F.min(place).alias("stays")))
-    return (places.join(stays, "component")
+    stays = written(places.where(F.col("doc_id").eqNullSafe(F.col("keeps"))).groupBy("component")
+                    .agg(F.min(place).alias("stays")), "stays")
+    return (places.join(bounded_broadcast(stays, BROADCAST_ROWS), "component")
             .where(~F.col("doc_id").eqNullSafe(F.col("keeps")) | (place != F.col("stays")))
             .groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("removed")))
 
