@@ -26,6 +26,7 @@ BANDS, ROWS = 8, 4
 # Shorter lines are headings and set phrases, which different texts share by right.
 LEAST_CHARACTERS = 30
 BROADCAST_ROWS = 400_000
+BROADCAST_HASHES = 2_000_000  # rows of one 64-bit number each
 
 
 def _orders(n: int) -> list[int]:
@@ -66,9 +67,9 @@ def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node, line`` for ``nodes`` (``node``, ``first_doc``), from the documents that hold them."""
     nodes = written(nodes, "wanted_lines")
     holders = written(nodes.select(F.col("first_doc").alias("id")).distinct(), "holders")
-    lines = numbered_lines(docs.join(bounded_broadcast(holders, BROADCAST_ROWS), F.expr("doc_id <=> id"), "left_semi"))
+    lines = numbered_lines(docs.join(bounded_broadcast(holders, BROADCAST_HASHES), F.expr("doc_id <=> id"), "left_semi"))
     return (lines.select(F.xxhash64("line").alias("node"), "line")
-            .join(bounded_broadcast(nodes.select("node"), BROADCAST_ROWS), "node", "left_semi").dropDuplicates(["node"]))
+            .join(bounded_broadcast(nodes.select("node"), BROADCAST_HASHES), "node", "left_semi").dropDuplicates(["node"]))
 
 
 def similar_lines(docs: DataFrame, signed: DataFrame) -> DataFrame:
