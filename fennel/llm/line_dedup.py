@@ -86,6 +86,10 @@ def similar_lines(docs: DataFrame, signed: DataFrame) -> DataFrame:
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = written(_texts(docs, signed.select("node", "first_doc").join(ends, "node"))
                     .select("node", _run_set(F.col("line")).alias("runs")), "line_runs")
+    # Sets whose sizes differ by more than the similarity allows need no closer look.
+    for end in ("a", "b"):
+        links = links.join(texts.select(F.col("node").alias(end), F.size("runs").alias(f"size_{end}")), end)
+    links = written(links.where(F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b")).select("a", "b"), "close_links")
     pairs = (links.join(texts.select(F.col("node").alias("a"), F.col("runs").alias("runs_a")), "a")
              .join(texts.select(F.col("node").alias("b"), F.col("runs").alias("runs_b")), "b"))
     # Shared / (a + b - shared) >= similarity, with the intersection written once.

@@ -28,10 +28,11 @@ from fennel.llm.components import connected_components
 from fennel.operators.relational import bounded_broadcast
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
-CACHED_WORDS = 500_000
 # A block of a candidate group holds about so many passages and shingles at most.
 BLOCK_PASSAGES, BLOCK_SHINGLES = 1500, 1_000_000
 COLUMNS_AT_ONCE = 4096
+# Passages are signed together, up to so many and so many characters (a longer one goes by itself).
+PASSAGES_AT_ONCE, CHARACTERS_AT_ONCE = 20_000, 200_000
 # Side tables up to this many rows (of some 50 bytes) are broadcast, larger ones shuffled.
 BROADCAST_ROWS = 400_000
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -50,17 +51,6 @@ def choose_bands(similarity: float, recall: float, hashes: int) -> tuple[int, in
     raise ValueError("too few hashes for this recall")
 
 
-class WordHashes(dict):
-    """64-bit hash of each word, remembered; the same in every process."""
-
-    def __missing__(self, word: str) -> int:
-        value = int.from_bytes(hashlib.blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value
-        return value
-
-
 def fingerprint(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(),
                           "little", signed=True)
@@ -71,50 +61,100 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(27))
 
 
-def shingles(text: str, hashes: WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of the text's shingles; empty for a text without words."""
-    words = text.split()
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(SHINGLE_WORDS, len(words))
-    if not width:
-        return h
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(n, base, np.uint64)])
+
+
+_BLANK = np.array([chr(c).isspace() for c in range(0x3001)])
+_UP, _DOWN = _powers(int(_PRIME), 1 << 18), _powers(pow(int(_PRIME), -1, 1 << 64), 1 << 18)
+
+
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all ``texts``, and how many words each text has.
+
+    A word's hash is a polynomial in its characters, read off as the difference of two
+    running sums, so no word becomes an object of its own.
+    """
+    codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    up, down = (_UP, _DOWN) if len(codes) < len(_UP) else (
+        _powers(int(_PRIME), len(codes)), _powers(pow(int(_PRIME), -1, 1 << 64), len(codes)))
+    blank = _BLANK[np.minimum(codes, len(_BLANK) - 1)] & (codes < len(_BLANK))
+    edge = np.flatnonzero(np.diff(blank, prepend=True))  # words begin and end in turn: a blank comes last
+    begin, end = edge[::2], edge[1::2]
+    sums = np.cumsum(_mix((codes + np.uint64(1)) * _PRIME) * up[:len(codes)])
+    before = np.where(begin > 0, sums[begin - 1], np.uint64(0)) if len(begin) else np.zeros(0, np.uint64)
+    stops = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    return _mix((sums[end - 1] - before) * down[begin]), np.diff(np.searchsorted(begin, stops), prepend=0)
+
+
+def _combine(h: np.ndarray, width: int) -> np.ndarray:
+    """Hash of each run of ``width`` word hashes."""
     n = len(h) - width + 1
     total = h[:n]
     for i in range(1, width):
         total = _mix(total * _PRIME + h[i:n + i])
-    return np.unique(total)
+    return total
 
 
-def band_keys(shingle_set: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One 64-bit key per band, from ``bands * rows`` minimum hashes."""
+def shingles(text: str) -> np.ndarray:
+    """Sorted distinct hashes of the text's shingles; empty for a text without words."""
+    h, _ = word_hashes([text])
+    return np.unique(_combine(h, min(SHINGLE_WORDS, len(h)))) if len(h) else h
+
+
+def band_keys(shingle_hashes: np.ndarray, begins: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One 64-bit key per band for each passage, from ``bands * rows`` minimum hashes.
+
+    ``begins`` holds where each passage's shingles start; none is empty.
+    """
     factors = _mix(np.arange(1, bands * rows + 1, dtype=np.uint64) * _PRIME) | np.uint64(1)
-    least = np.full(bands * rows, np.iinfo(np.uint64).max)
-    for i in range(0, len(shingle_set), 2048):
-        least = np.minimum(least, (shingle_set[i:i + 2048, None] * factors).min(axis=0))
-    least = least.reshape(bands, rows)
-    keys = np.arange(bands, dtype=np.uint64)
-    for r in range(rows):
-        keys = _mix(keys * _PRIME + least[:, r])
+    keys = np.tile(np.arange(bands, dtype=np.uint64), (len(begins), 1))
+    for k, factor in enumerate(factors):
+        least = np.minimum.reduceat(shingle_hashes * factor, begins)
+        keys[:, k // rows] = _mix(keys[:, k // rows] * _PRIME + least)
     return keys.view(np.int64)
 
 
+def signatures(texts: list[str], bands: int, rows: int) -> tuple[np.ndarray, list]:
+    """Number of shingles (repeats included) and band keys of each text; none without words.
+
+    The shingles of neighbouring texts are computed in one array, from which those that
+    reach into the next text are taken out.
+    """
+    sizes, keys = [], []
+    length = np.fromiter(map(len, texts), np.int64, len(texts))
+    cuts = np.flatnonzero(np.diff(np.cumsum(length) // CHARACTERS_AT_ONCE)) + 1
+    for first, last in zip([0, *cuts], [*cuts, len(texts)]):
+        h, n = word_hashes(texts[first:last])
+        size = np.where(n > 0, np.maximum(n - SHINGLE_WORDS + 1, 1), 0)
+        sizes.append(size)
+        begins = np.cumsum(n) - n
+        found = _combine(np.concatenate([h, np.zeros(SHINGLE_WORDS - 1, np.uint64)]), SHINGLE_WORDS)
+        for i in np.flatnonzero((n > 0) & (n < SHINGLE_WORDS)):
+            found[begins[i]] = _combine(h[begins[i]:begins[i] + n[i]], n[i])[0]
+        inside = np.arange(len(h)) - np.repeat(begins, n) < np.repeat(size, n)
+        some = n > 0
+        signed = iter(band_keys(found[inside], (np.cumsum(size) - size)[some], bands, rows) if some.any() else [])
+        keys += [next(signed) if has else [] for has in some]
+    return np.concatenate(sizes), keys
+
+
 Cut = Callable[[str], list[tuple[int, int]]]
 
 
 def passages(docs: DataFrame, cut: Cut, bands: int, rows: int) -> DataFrame:
     """Every passage that ``cut`` finds in ``docs``, with fingerprint and band keys."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"].fillna("")):
-                for start, end in cut(text):
-                    part = text[start:end]
-                    found = shingles(part, hashes)
-                    keys = band_keys(found, bands, rows) if len(found) else []
-                    out.append((doc_id, start, end, fingerprint(part), len(found), keys))
-            yield pd.DataFrame(out, columns=["doc_id", "start", "end", "node", "size", "bands"]) \
-                .astype({"doc_id": "Int64"})
+            texts = batch["text"].fillna("").tolist()
+            spans = [(i, *span) for i, text in enumerate(texts) for span in cut(text)]
+            for first in range(0, len(spans), PASSAGES_AT_ONCE):
+                some = spans[first:first + PASSAGES_AT_ONCE]
+                at, start, end = (np.array(x) for x in zip(*some))
+                parts = [texts[i][a:b] for i, a, b in some]
+                sizes, keys = signatures(parts, bands, rows)
+                yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64").array[at], "start": start, "end": end,
+                                    "node": list(map(fingerprint, parts)), "size": sizes, "bands": keys})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         sign, "doc_id long, start long, end long, node long, size long, bands array<long>")
@@ -212,7 +252,6 @@ def classes(docs: DataFrame, found: DataFrame, similarity: float = SIMILARITY) -
         F.struct("start", "end", "node", "component", "block", "blocks")).alias("parts")), "places")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
             out = []
             for text, parts in zip(batch["text"].fillna(""), batch["parts"]):
@@ -220,7 +259,7 @@ def classes(docs: DataFrame, found: DataFrame, similarity: float = SIMILARITY) -
                     part = text[p["start"]:p["end"]]
                     if fingerprint(part) == p["node"]:  # else another row under the same doc_id
                         out.append((p["node"], p["component"], p["block"], p["blocks"],
-                                    shingles(part, hashes).tobytes()))
+                                    shingles(part).tobytes()))
             yield pd.DataFrame(out, columns=["node", "component", "block", "blocks", "shingles"])
 
     sets = (docs.select(F.col("doc_id").cast("long"), "text")
