@@ -1,9 +1,8 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Lines are compared by runs of eight characters. The runs that begin at words are hashed
-and half of them, chosen by their hash, sign the line with 32 minimum hashes. Lines that
-share one of eight bands of four are candidates: of pairs with similarity 0.8, 98 in 100
-are. Within a band each line is compared exactly, on its full set of runs, with the band's
+Lines are compared by runs of eight characters. The runs from every position sign the line
+with 32 minimum hashes. Lines that share one of eight bands of four are candidates: of pairs
+with similarity 0.8, 98 in 100 are. Within a band each line is compared exactly, on its set of runs, with the band's
 smallest and largest member; matches are joined by union-find, and one line of each
 component stays.
 
@@ -29,13 +28,15 @@ BROADCAST_ROWS = 400_000
 BROADCAST_HASHES = 2_000_000  # rows of one 64-bit number each
 
 
-def _orders(n: int) -> list[int]:
-    """``n`` fixed bit patterns; flipping them in a hash puts hashes in another order."""
-    out, x = [], 0x9E3779B97F4A7C15
-    for _ in range(n):
-        x = (x * 6364136223846793005 + 1442695040888963407) % (1 << 64)
-        out.append(x >> 1)
-    return out
+def _minimum_hashes(run: Column, other: Column) -> list[Column]:
+    """``BANDS * ROWS`` minima of hashes, each under another order of the runs.
+
+    The leading bits decide a minimum, so each turn of a hash by a byte is a new order, and
+    the largest value is the smallest of the reverse order.
+    """
+    turned = [F.shiftleft(h, k).bitwiseOR(F.shiftrightunsigned(h, 64 - k)) if k else h
+              for h in (run, other) for k in range(0, 64, 8)]
+    return [least(h) for least in (F.min, F.max) for h in turned][:BANDS * ROWS]
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
@@ -46,13 +47,15 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
 
 def signed_lines(docs: DataFrame) -> DataFrame:
     """One row per different line: ``node`` (its hash), smallest ``doc_id``, number, band keys."""
-    words = numbered_lines(docs).select("doc_id", F.xxhash64("line").alias("node"), F.split("line", " ").alias("words"))
+    # Four bytes a character, so that a run is found without counting through the line.
+    lines = numbered_lines(docs).select("doc_id", F.xxhash64("line").alias("node"), F.encode("line", "UTF-32").alias("codes"))
     i = F.col("i")
-    run = F.substring(F.concat_ws(" ", F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)), 1, RUN)
-    runs = (words.select("doc_id", "node", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("i"))
-            .select("doc_id", "node", (i == 0).cast("int").alias("begins"), F.xxhash64(run).alias("run"))
-            .where((F.col("begins") == 1) | (F.col("run").bitwiseAND(F.lit(1)) == 0)))
-    least = [F.min(F.col("run").bitwiseXOR(F.lit(flip))).alias(f"m{k}") for k, flip in enumerate(_orders(BANDS * ROWS))]
+    last = (F.length("codes") / 4).cast("int") - RUN
+    runs = (lines.select("doc_id", "node", "codes", F.explode(F.sequence(F.lit(0), last)).alias("i"))
+            .select("doc_id", "node", (i == 0).cast("int").alias("begins"),
+                    F.xxhash64(F.substring("codes", 4 * i + 1, F.lit(4 * RUN))).alias("run"))
+            .withColumn("other", F.xxhash64("run")))
+    least = [m.alias(f"m{k}") for k, m in enumerate(_minimum_hashes(F.col("run"), F.col("other")))]
     merged = runs.groupBy("node").agg(F.min("doc_id").alias("first_doc"), F.sum("begins").alias("n"), *least)
     keys = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
     return merged.select("node", "first_doc", "n", F.array(*keys).alias("keys"))

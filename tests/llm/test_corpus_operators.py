@@ -95,6 +95,25 @@ def test_lines_are_kept_once(docs):
     assert by_id[5].text == prose(5, 80) and by_id[60].text is None and by_id[61].text == "" and 21 not in by_id
 
 
+def character_runs(line):
+    return {line[i:i + 8] for i in range(len(line) - 7)}
+
+
+def test_short_similar_lines_share_a_band(spark):
+    r, pairs = random.Random(3), []
+    while len(pairs) < 600:
+        words = ["".join(r.choice("abcdefghij") for _ in range(r.randint(2, 9))) for _ in range(10)]
+        changed = list(words)
+        changed[r.randrange(10)] += r.choice("abc")
+        a, b = " ".join(words), " ".join(changed)
+        if 0.8 <= len(character_runs(a) & character_runs(b)) / len(character_runs(a) | character_runs(b)) <= 0.85:
+            pairs.append((a, b))
+    lines = spark.createDataFrame([(i, x) for i, pair in enumerate(pairs) for x in pair], "doc_id long, text string")
+    keys = line_dedup.signed_lines(lines).selectExpr("first_doc", "explode(keys) as band")
+    met = keys.groupBy("first_doc", "band").count().where("count > 1").select("first_doc").distinct().count()
+    assert met >= 0.97 * len(pairs)
+
+
 def test_benchmark_passages_with_substituted_words(spark, docs):
     item = prose(200, 30)
     found = docs.unionByName(spark.createDataFrame(
