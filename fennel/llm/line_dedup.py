@@ -63,7 +63,7 @@ def signed_lines(docs: DataFrame) -> DataFrame:
 
 def _run_set(line: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(
-        line, F.lit(r"(?s)(?:^| )(?=(.{%d}))" % RUN), F.lit(1)), lambda run: F.xxhash64(run)))
+        line, F.lit(r"(?s)(?=(.{%d}))." % RUN), F.lit(1)), lambda run: F.xxhash64(run)))
 
 
 def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -99,6 +99,24 @@ def character_runs(line):
     return {line[i:i + 8] for i in range(len(line) - 7)}
 
 
+def alike(a, b):
+    return len(character_runs(a) & character_runs(b)) >= 0.8 * len(character_runs(a) | character_runs(b))
+
+
+def lines_left(spark, lines):
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(3)
+    return sorted(r.doc_id for r in line_dedup.deduplicate_lines(docs).collect())
+
+
+def test_lines_that_differ_after_the_start_of_a_word_stay(spark):
+    # Addresses, records and a text without spaces, made up for the test.
+    r = random.Random(6)
+    tail = ["".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(30)) for _ in range(9)]
+    kanji = ["".join(chr(0x4E00 + r.randrange(5000)) for _ in range(40)) for _ in range(3)]
+    lines = ([f"https://{t}" for t in tail[:3]] + [f"record-0\t{t}" for t in tail[3:6]] + [f"\u4eca\u65e5\u306f\u3068\u3066\u3082\u826f\u3044{k}" for k in kanji])
+    assert lines_left(spark, lines) == list(range(len(lines)))
+
+
 def test_short_similar_lines_share_a_band(spark):
     r, pairs = random.Random(3), []
     while len(pairs) < 600:
