@@ -1,10 +1,11 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Lines are compared by runs of eight characters. The runs from every position sign the line
-with 32 minimum hashes. Lines that share one of eight bands of four are candidates: of pairs
-with similarity 0.8, 98 in 100 are. Within a band each line is compared exactly, on its set of runs, with the band's
-smallest and largest member; matches are joined by union-find, and one line of each
-component stays.
+Lines are compared by their runs of eight characters, one from every position. All runs
+sign the line with 32 minimum hashes, and lines that share one of eight bands of four are
+candidates: of pairs with similarity 0.8, 98 in 100 are. Bands only form groups. Within a
+connected group all pairs count, compared exactly on their full sets of runs; a large group
+is dealt into blocks, and every pair of blocks is a row of its own. Matches are joined by
+union-find, and one line of each component stays.
 
 Only DataFrame functions are used. Runs become rows, so that hashing and the grouped
 minimum are generated code, and equal lines are merged before anything is shuffled.
@@ -12,6 +13,8 @@ minimum are generated code, and equal lines are merged before anything is shuffl
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ RUN = 8
 BANDS, ROWS = 8, 4
 # Shorter lines are headings and set phrases, which different texts share by right.
 LEAST_CHARACTERS = 30
+# A block of a candidate group holds about so many lines and characters at most.
+BLOCK_LINES, BLOCK_CHARACTERS = 500, 500_000
 BROADCAST_ROWS = 400_000
 BROADCAST_HASHES = 2_000_000  # rows of one 64-bit number each
 
@@ -66,6 +71,38 @@ def _run_set(line: Column) -> Column:
         line, F.lit(r"(?s)(?=(.{%d}))." % RUN), F.lit(1)), lambda run: F.xxhash64(run)))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _similar(a: Column, b: Column) -> Column:
+    # Sets whose sizes differ by more than the similarity allows need no closer look.
+    close = F.least(F.size(a), F.size(b)) >= SIMILARITY * F.greatest(F.size(a), F.size(b))
+    # Shared / (a + b - shared) >= similarity, with the intersection written once.
+    return close & (F.size(F.array_intersect(a, b)) * (1 + SIMILARITY) >= SIMILARITY * (F.size(a) + F.size(b)))
+
+
+def _clusters(sets: Column) -> Column:
+    """Connected clusters of similar sets, as arrays of their places in ``sets``.
+
+    Each set joins all clusters that have a member similar to it, and so makes them one.
+    """
+    def add(clusters: Column, i: Column) -> Column:
+        judged = F.transform(clusters, lambda c: F.struct(
+            c.alias("places"), F.exists(c, lambda j: _similar(F.get(sets, i), F.get(sets, j))).alias("joins")))
+        def join(found: Column) -> Column:
+            joined = F.filter(found, lambda c: c["joins"])["places"]
+            # A set that connects clusters resembles many, so later ones meet it first.
+            cluster = F.when(F.size(joined) > 1, F.concat(F.array(i), F.flatten(joined))).otherwise(
+                F.concat(F.flatten(joined), F.array(i)))
+            return F.concat(F.filter(found, lambda c: ~c["joins"])["places"], F.array(cluster))
+
+        return _once(judged, join)
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(sets) - 1), F.array().cast("array<array<int>>"), add)
+
+
 def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node, line`` for ``nodes`` (``node``, ``first_doc``), from the documents that hold them."""
     nodes = written(nodes, "wanted_lines")
@@ -80,24 +117,31 @@ def similar_lines(docs: DataFrame, signed: DataFrame) -> DataFrame:
     keys = signed.select("node", F.explode("keys").alias("band"))
     shared = written(keys.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
                      .where("n > 1"), "bands")
-    # Most shared bands hold two lines, which are their own smallest and largest member.
+    # Most shared bands hold two lines, which need no join to be linked.
     members = keys.join(bounded_broadcast(shared.where("n > 2"), BROADCAST_ROWS), "band")
     others = members.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("node").alias("b")),
                                               F.struct(F.col("node").alias("a"), F.col("high").alias("b")))).alias("l"))
-    links = written(shared.where("n = 2").select(F.col("low").alias("a"), F.col("high").alias("b"))
-                    .unionByName(others.select("l.*").where("a < b")).distinct(), "line_links")
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = written(_texts(docs, signed.select("node", "first_doc").join(ends, "node"))
-                    .select("node", _run_set(F.col("line")).alias("runs")), "line_runs")
-    # Sets whose sizes differ by more than the similarity allows need no closer look.
-    for end in ("a", "b"):
-        links = links.join(texts.select(F.col("node").alias(end), F.size("runs").alias(f"size_{end}")), end)
-    links = written(links.where(F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b")).select("a", "b"), "close_links")
-    pairs = (links.join(texts.select(F.col("node").alias("a"), F.col("runs").alias("runs_a")), "a")
-             .join(texts.select(F.col("node").alias("b"), F.col("runs").alias("runs_b")), "b"))
-    # Shared / (a + b - shared) >= similarity, with the intersection written once.
-    shared = F.size(F.array_intersect("runs_a", "runs_b")) * (1 + SIMILARITY)
-    return connected_components(pairs.where(shared >= SIMILARITY * (F.size("runs_a") + F.size("runs_b"))))
+    links = (shared.where("n = 2").select(F.col("low").alias("a"), F.col("high").alias("b"))
+             .unionByName(members.where("node != low").select(F.col("low").alias("a"), F.col("node").alias("b"))))
+    groups = written(connected_components(links), "line_groups")
+    texts = written(_texts(docs, signed.select("node", "first_doc").join(groups, "node")).join(groups, "node"), "group_lines")
+    blocks = texts.groupBy("component").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_LINES), F.ceil(F.sum(F.length("line")) / BLOCK_CHARACTERS)).cast("int").alias("blocks"))
+    block, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
+    # A few bytes of text take long to compare, so tasks must not be merged by their size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The pairs within a block are compared wherever it meets another one.
+    cells = (texts.join(blocks, "component").withColumn("block", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .where((other != F.col("block")) | (F.col("blocks") == 1))
+             .select("component", F.least("block", other).alias("low"), F.greatest("block", other).alias("high"), "node", "line")
+             .repartition(tasks, "component", "low", "high").groupBy("component", "low", "high")
+             .agg(F.collect_list(F.struct("node", "line")).alias("lines")).where(F.size("lines") > 1))
+    clusters = _once(F.transform("lines", lambda x: _run_set(x["line"])), _clusters)
+    linked = (cells.select(F.col("lines.node").alias("nodes"), F.explode(clusters).alias("places")).where(F.size("places") > 1)
+              .select(F.transform("places", lambda i: F.get("nodes", i)).alias("nodes"))
+              .select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b")))
+    return connected_components(linked)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -132,6 +132,19 @@ def test_short_similar_lines_share_a_band(spark):
     assert met >= 0.97 * len(pairs)
 
 
+@pytest.mark.parametrize("block", [500, 7])
+def test_all_pairs_of_a_group_of_lines_are_compared(spark, monkeypatch, block):
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", block)
+    lines = [prose(7, 40)] + [edited(prose(7, 40), i, 2) for i in range(100)]
+    root = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j in range(i):
+            if alike(a, lines[j]) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if x == high else x for x in root]
+    assert lines_left(spark, lines) == sorted(set(root))
+
+
 def test_benchmark_passages_with_substituted_words(spark, docs):
     item = prose(200, 30)
     found = docs.unionByName(spark.createDataFrame(
