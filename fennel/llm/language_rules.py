@@ -2,9 +2,11 @@
 
 Each text becomes two histograms, one over classes of characters and one over common
 words. Both are compared with references per language, summed over the whole corpus, by
-the Jensen-Shannon distance. A text is rejected when it is far from every reference;
-texts too short for a stable histogram are not compared. Two plain rules come first: at
-least ten words, and at most a fifth of them in word sequences that the text repeats.
+the Jensen-Shannon distance. A text is rejected when it is far from the reference of its own
+language and from those of all large ones. Texts too short for a stable histogram, and
+texts in a language with too little text for a reference, are not compared. Two plain rules
+come first: at least ten words, and at most a fifth of them in word sequences that the text
+repeats.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fennel.llm.common import written
+from fennel.operators.relational import bounded_broadcast
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BLANKS = " \t\n\x0b\x0c\r"
@@ -37,8 +40,11 @@ LEAST_CHARACTERS, LEAST_COMPARED_WORDS = 60, 60
 # falls with the root of their number.
 CLASS_DISTANCE, CLASS_NOISE = 0.13, 3.0
 WORD_DISTANCE, WORD_NOISE = 0.17, 1.2
-# A language needs this share of the corpus for a reference, so there are at most 1,000.
-LEAST_SHARE = 0.001
+# Words a language needs for a reference: chance then moves it little.
+LEAST_REFERENCE_WORDS = 2000
+# Languages with this share of the corpus, at most 1,000, are compared with every text.
+LARGE_SHARE = 0.001
+BROADCAST_LANGUAGES = 100_000  # of some 600 bytes
 
 
 def _class_table() -> np.ndarray:
@@ -112,8 +118,8 @@ def describe(docs: DataFrame) -> DataFrame:
                  "n_repeat_words long, letters array<long>, common array<long>")
 
 
-def references(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Summed histograms of each language with enough text (bounded by ``LEAST_SHARE``)."""
+def references(described: DataFrame) -> DataFrame:
+    """``lang, reference, large``: summed histograms, one after the other, of each language with enough text."""
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, part in batch.groupby("lang"):
@@ -122,61 +128,75 @@ def references(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     sums = (described.where(F.col("lang").isNotNull()).select("lang", "letters", "common")
             .mapInPandas(add, "lang string, bin int, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n")))
-    per_lang = sums.where(F.col("bin") < len(CLASSES)).groupBy("lang").agg(F.sum("n").alias("chars"))
+    letters = F.col("bin") < len(CLASSES)
+    per_lang = sums.groupBy("lang").agg(
+        F.sum(F.when(letters, F.col("n")).otherwise(0)).alias("chars"), F.sum(F.when(~letters, F.col("n")).otherwise(0)).alias("words"),
+        F.sort_array(F.collect_list(F.struct("bin", "n")))["n"].alias("reference"))
     total = per_lang.agg(F.sum("chars").alias("total"))
-    wide = per_lang.crossJoin(F.broadcast(total)).where(F.col("chars") >= F.greatest(
-        LEAST_SHARE * F.col("total"), F.lit(LEAST_CHARACTERS))).select("lang")
-    kept = sums.join(wide, "lang").toPandas()
-    if kept.empty:
-        return np.zeros((0, len(CLASSES))), np.zeros((0, _WordBins().size))
-    table = kept.pivot(index="lang", columns="bin", values="n").to_numpy(float)
-    return table[:, :len(CLASSES)], table[:, len(CLASSES):]
+    return per_lang.crossJoin(F.broadcast(total)).where(F.col("words") >= LEAST_REFERENCE_WORDS).select(
+        "lang", "reference", (F.col("chars") >= LARGE_SHARE * F.col("total")).alias("large"))
 
 
-def nearest_distance(histograms: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (0 to 1) of each row to its nearest reference."""
+def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distance (0 to 1) of each row of ``p`` to its row of ``q``, or to the only one."""
     def entropy(p):
         return -(p * np.log2(p, where=p > 0, out=np.zeros_like(p))).sum(axis=1)
 
-    p = histograms / np.maximum(histograms.sum(axis=1, keepdims=True), 1)
-    best = np.ones(len(p))
-    for q in known / np.maximum(known.sum(axis=1, keepdims=True), 1):
-        divergence = entropy((p + q) / 2) - (entropy(p) + entropy(q[None])) / 2
-        best = np.minimum(best, np.sqrt(np.maximum(divergence, 0)))
-    return best if len(known) else np.zeros(len(p))
+    p, q = (x / np.maximum(x.sum(axis=1, keepdims=True), 1) for x in (p, q))
+    return np.sqrt(np.maximum(entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2, 0))
+
+
+def nearest_distance(histograms: np.ndarray, known: np.ndarray, own: list[np.ndarray | None]) -> np.ndarray:
+    """Distance of each row to the nearest of the ``known`` references and its ``own``, if it has one."""
+    best = np.ones(len(histograms))
+    for q in known:
+        best = np.minimum(best, distance(histograms, q[None]))
+    has = np.array([q is not None for q in own], bool)
+    if has.any():
+        best[has] = np.minimum(best[has], distance(histograms[has], np.stack([q for q in own if q is not None]).astype(float)))
+    return best
 
 
 def judge(docs: DataFrame, keep_text_hash: bool = False) -> DataFrame:
     """Counts and verdict of every row of ``docs`` (``doc_id``, ``text``, ``lang``).
 
     A null text counts as one without words and fails. A null language joins no reference
-    but is compared with all. Where no language has enough text for a reference, only the
-    plain rules decide. Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
+    but is compared with those of all large languages. Where a text's language has too little
+    text for a reference, only the plain rules decide. Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept, class_distance, word_distance``; with
     ``keep_text_hash`` also the hash of the text, to tell apart rows that share a ``doc_id``.
     """
     described = written(describe(docs), "described")
-    known = docs.sparkSession.sparkContext.broadcast(references(described))
+    found = written(references(described), "references")
+    large = found.where("large").select("lang", "reference").toPandas()
+    width = len(CLASSES) + _WordBins().size
+    known = docs.sparkSession.sparkContext.broadcast(
+        (set(large["lang"]), np.array(large["reference"].tolist(), float).reshape(-1, width)))
+    small = bounded_broadcast(found.where("not large").select("lang", "reference"), BROADCAST_LANGUAGES)
     counts = ["doc_id", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        letters, common = known.value
+        langs, table = known.value
+        letters, common = table[:, :len(CLASSES)], table[:, len(CLASSES):]
         for d in batches:
             if d.empty:
                 continue
             out = d[counts].copy()
             n = d["n_words"]
+            own = d["reference"].tolist()
+            compared = np.array([q is not None or lang in langs or (pd.isna(lang) and len(langs) > 0)
+                                 for q, lang in zip(own, d["lang"])], bool)
             out["base_failed"] = (n < LEAST_WORDS) | (100 * d["n_repeat_words"] > MOST_REPEATED_PERCENT * n)
-            out["class_distance"] = np.where(d["word_chars"] >= LEAST_CHARACTERS,
-                                             nearest_distance(np.stack(d["letters"]).astype(float), letters), 0.0)
-            out["word_distance"] = np.where(n >= LEAST_COMPARED_WORDS,
-                                            nearest_distance(np.stack(d["common"]).astype(float), common), 0.0)
+            out["class_distance"] = np.where(compared & (d["word_chars"] >= LEAST_CHARACTERS), nearest_distance(
+                np.stack(d["letters"]).astype(float), letters, [q if q is None else q[:len(CLASSES)] for q in own]), 0.0)
+            out["word_distance"] = np.where(compared & (n >= LEAST_COMPARED_WORDS), nearest_distance(
+                np.stack(d["common"]).astype(float), common, [q if q is None else q[len(CLASSES):] for q in own]), 0.0)
             out["kept"] = ~out["base_failed"] \
                 & (out["class_distance"] <= CLASS_DISTANCE + CLASS_NOISE / np.sqrt(np.maximum(d["word_chars"], 1))) \
                 & (out["word_distance"] <= WORD_DISTANCE + WORD_NOISE / np.sqrt(np.maximum(n, 1)))
             yield out
 
-    judged = described.mapInPandas(
+    judged = described.join(small, "lang", "left").mapInPandas(
         decide, "doc_id long, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
                 "base_failed boolean, kept boolean, class_distance double, word_distance double")
     return judged if keep_text_hash else judged.drop("text_hash")

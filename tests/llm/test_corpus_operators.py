@@ -248,6 +248,20 @@ def test_quality_rules_reject_symbols_and_keep_prose(spark):
     assert all(got[i] for i in range(30)) and not got[100] and not got[101]
 
 
+def test_prose_of_rare_languages_is_kept(spark):
+    # Made-up languages: a large one with many common words, two rare ones without any.
+    r = random.Random(8)
+    common = "the of and to in is that it for was".split()
+    def text(share, n):
+        return " ".join(r.choice(common) if r.random() < share else "".join(r.choice("abcdefgh") for _ in range(7)) for _ in range(n))
+    rows = [(i, text(0.4, 20_000), "en") for i in range(200)]
+    rows += [(1000 + i, text(0, 200), "rare") for i in range(12)] + [(2000, text(0, 200), "single"), (2001, text(0, 200), "en")]
+    rows += [(2002, " ".join(f"@#{i}$%" for i in range(200)), "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {x.doc_id: x.kept for x in language_rules.judge(docs).collect()}
+    assert all(got[i] for i in [0, *range(1000, 1012), 2000]) and not got[2001] and not got[2002]
+
+
 def test_line_model_separates_held_out_documents(spark):
     rows = [(i, "\n".join((prose(i * 9 + k, 12) if i % 2 else "@@ ## !! " * 6) for k in range(4))) for i in range(80)] + [(200, None), (201, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
