@@ -4,8 +4,9 @@ Labelled outcomes (good or bad pages) are counted per host, registered domain an
 Few labels say little about a host, so its rate of good pages is shrunk towards that of
 its domain, the domain's towards its suffix and the suffix's towards the overall rate. How
 strongly is learned from the data: the less the groups of a level differ, beyond what
-chance explains, the stronger the beta prior from above. A host is blocked only when even
-the upper bound of its posterior rate lies below the wanted rate.
+chance explains, the stronger the beta prior from above. A host without labels has the
+posterior of its domain, else of its suffix, else the overall rate. A host is blocked only
+when even the upper bound of its posterior rate lies below the wanted rate.
 """
 
 from __future__ import annotations
@@ -86,8 +87,13 @@ def _strength(groups: DataFrame) -> DataFrame:
                               F.lit(STRONGEST)).alias("strength"))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """``host, n, good, rate, upper`` from labelled pages (``host``, ``good`` boolean).
+def _bounded(rate: Column, weight: Column) -> Column:
+    """Rate and upper bound of a beta posterior."""
+    return F.struct(rate.alias("rate"), (rate + BOUND_SDS * F.sqrt(rate * (1 - rate) / (weight + 1))).alias("upper"))
+
+
+def host_reputation(outcomes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``host, rate, upper`` of every host of ``wanted``, from labelled pages (``host``, ``good`` boolean).
 
     Counts are summed before anything is shuffled or joined, so a host with a large share
     of all pages costs no more than another. Rows with a null are ignored.
@@ -96,8 +102,10 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     hosts = written(outcomes.where(F.col("good").isNotNull() & F.col("host").isNotNull())
                     .groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("good").cast("int")).alias("good"))
                     .select("host", "n", "good", *name_levels(F.col("host"))), "hosts")
-    total = hosts.agg(F.try_divide(F.sum("good") + F.lit(0.5), F.sum("n") + F.lit(1.0)).alias("prior"))
-    above, keys = total, []
+    total = hosts.agg(F.try_divide(F.sum("good") + F.lit(0.5), F.sum("n") + F.lit(1.0)).alias("prior"), F.sum("n").alias("n"))
+    named = (wanted.select("host").distinct().select("host", *name_levels(F.col("host")))
+             .crossJoin(F.broadcast(total.select(_bounded(F.col("prior"), F.col("n") + 1).alias("overall")))))
+    above, keys = total.select("prior"), []
     for level in LEVELS:
         parent, keys = list(keys), [*keys, level]
         groups = hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
@@ -106,10 +114,11 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         groups = groups.crossJoin(F.broadcast(_strength(groups)))
         a = F.col("good") + F.col("strength") * F.col("prior")
         b = F.col("n") - F.col("good") + F.col("strength") * (1 - F.col("prior"))
-        rated = groups.select(*keys, "n", "good", (a / (a + b)).alias("rate"), (a + b).alias("weight"))
+        rated = groups.select(*keys, (a / (a + b)).alias("rate"), (a + b).alias("weight"))
+        named = named.join(rated.select(*keys, _bounded(F.col("rate"), F.col("weight")).alias(f"of_{level}")), keys, "left")
         above = rated.select(*keys, F.col("rate").alias("prior"))
-    sd = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("weight") + 1))
-    return rated.select("host", "n", "good", "rate", (F.col("rate") + BOUND_SDS * sd).alias("upper"))
+    nearest = F.coalesce(*[f"of_{level}" for level in reversed(LEVELS)], "overall")
+    return named.select("host", nearest["rate"].alias("rate"), nearest["upper"].alias("upper"))
 
 
 def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES,
@@ -118,14 +127,14 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] =
 
     ``outcomes`` holds labelled pages (``url``, ``good``). The longest fitting rule decides;
     otherwise a page is blocked when the bound of its host's reputation is below
-    ``wanted_rate``. Hosts without labelled pages, and addresses without a host, are allowed.
-    Repeated rows are each judged.
+    ``wanted_rate``. Addresses without a host are allowed, and so is every host when no page is
+    labelled. Repeated rows are each judged.
     """
     host, path = split_url(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
     judged = judged.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    known = host_reputation(outcomes.select(host.alias("host"), "good").where(F.col("host") != ""))
-    known = known.select("host", "rate", "upper")
+    known = host_reputation(outcomes.select(host.alias("host"), "good").where(F.col("host") != ""),
+                            judged.where(F.col("host") != ""))
     reputation = F.when(F.col("upper") < wanted_rate, F.lit("block")).otherwise(F.lit("allow"))
     return judged.join(known, "host", "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),

@@ -232,6 +232,18 @@ def test_page_verdicts(spark):
                    ("", "", None, "allow"), ("", "", None, "allow")]
 
 
+def test_hosts_without_labels_follow_their_domain(spark):
+    labelled = [(f"http://h{i}.bad.org/x", False) for i in range(8)] * 20 + [(f"http://h{i}.good.org/x", True) for i in range(8)] * 60
+    labelled += [("http://a.spam/x", False)] * 90
+    outcomes = spark.createDataFrame(labelled, "url string, good boolean")
+    urls = ["http://new.bad.org/1", "http://new.good.org/1", "http://other.org/1", "http://b.spam/1", "http://new.info/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_reputation.judge_pages(pages, outcomes).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == ["block", "allow", "allow", "block", "allow"] and all(r.rate is not None for r in got)
+    unlabelled = url_reputation.judge_pages(pages, outcomes.limit(0)).collect()
+    assert [r.verdict for r in unlabelled] == ["allow"] * 5
+
+
 def test_rule_counts():
     words = "a b c d e x a b c d e y".split()
     assert language_rules.repeated_words(words) == 10 and language_rules.repeated_words(["z"] * 6) == 6
