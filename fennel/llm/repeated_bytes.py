@@ -69,8 +69,9 @@ def segments(data: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
     if len(data) < LENGTH:
         return none
     grams = gram_hashes(data)
-    # The position in the low bits makes the leftmost of equal hashes the smallest.
-    bits = np.uint64(23)
+    # The position in the low bits makes the leftmost of equal hashes the smallest. A text has
+    # under 2 GB, so every position fits.
+    bits = np.uint64(32)
     least = (grams >> bits << bits) | np.arange(len(grams), dtype=np.uint64)
     width = 1
     while 2 * width <= SLIDE:
@@ -83,7 +84,7 @@ def segments(data: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
     starts = np.flatnonzero(inside)
     if not len(starts):
         return none
-    anchor = (least[starts] & np.uint64((1 << 23) - 1)).astype(np.int64)
+    anchor = (least[starts] & np.uint64((1 << 32) - 1)).astype(np.int64)
     new = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (np.diff(starts) != 1)])
     begin, last, anchor = starts[new], starts[np.r_[new[1:] - 1, len(starts) - 1]], anchor[new]
     content = _mix((anchor - begin).astype(np.uint64) * np.uint64(1000) + (last - begin).astype(np.uint64))

@@ -181,6 +181,15 @@ def test_repeated_strings_match_a_scan(docs, texts, monkeypatch, most):
     assert sorted(got) == sorted(want)
 
 
+def test_repeats_far_into_a_long_text_are_found():
+    data = np.random.default_rng(3).integers(0, 256, 8_500_000).astype(np.uint8)
+    data[8_450_000:8_450_400] = data[1000:1400]
+    found = repeated_bytes.segments(data, np.array([len(data)]))
+    again = found[found.duplicated(["anchor", "content"])]
+    assert len(again) and again["begin"].between(8_450_000, 8_450_400).all()
+    assert found["middle"].between(0, found["stop"] - found["begin"] - repeated_bytes.GRAM).all()
+
+
 def test_packing_round_trip(docs, texts):
     import os
     from tokenizers import Tokenizer
