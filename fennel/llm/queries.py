@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fennel.llm import (decontaminate, language_rules, line_dedup, line_quality, ngram_join, packing, paragraph_dedup,
-                        repeated_bytes, secret_scan, url_reputation)
+from fennel.llm import (decontaminate, language_rules, lexical_search, line_dedup, line_quality, ngram_join, packing,
+                        paragraph_dedup, repeated_bytes, secret_scan, url_reputation)
 from fennel.llm.common import table
 
 
@@ -77,3 +77,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def documents_with_unique_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that an earlier document or line already has."""
     return line_dedup.deduplicate_lines(table(spark, folder, "documents"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.top_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
