@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fennel.llm import (decontaminate, language_rules, lexical_search, line_dedup, line_quality, ngram_join, packing,
-                        paragraph_dedup, repeated_bytes, secret_scan, url_reputation)
+                        paragraph_dedup, repeated_bytes, secret_scan, text_likelihood, url_reputation)
 from fennel.llm.common import table
 
 
@@ -82,3 +82,9 @@ def documents_with_unique_lines(spark: SparkSession, folder: str) -> DataFrame:
 def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return lexical_search.top_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; a fifth of the documents is never learned from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    return text_likelihood.score_documents(table(spark, folder, "documents").withColumn("held_out", held_out))
