@@ -27,38 +27,44 @@ OUTCOMES = ["empty", "field_count", "bad_user", "bad_movie", "bad_rating", "bad_
             "unknown_movie", "repeat", "ok"]
 
 
+def parse_lines(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add the fields of each ``user::movie::rating::epoch`` line, or the ``reason`` why it is invalid.
+
+    Lines (column ``line``) are stripped at both ends (``text``) first.
+    """
+    text = strip_edges(F.col("line"))
+    f = [F.get(F.col("p"), i) for i in range(4)]
+    known = catalogue.select("movie_id", F.lit(True).alias("_known"))
+    t = lines.withColumn("text", text).withColumn("p", F.split("text", "::", -1)).select(
+        *lines.columns, "text", "p",
+        F.when(f[0].rlike(_INT), f[0].try_cast("bigint")).alias("user_id"),
+        F.when(f[1].rlike(_INT), f[1].try_cast("bigint")).alias("movie_id"),
+        F.when(f[2].rlike(_DECIMAL), f[2].try_cast("double")).alias("rating"),
+        F.when(f[3].rlike(_INT), f[3].try_cast("bigint")).alias("epoch"))
+    reason = (F.when(F.length("text") == 0, F.lit("empty"))
+              .when(F.size("p") != 4, F.lit("field_count"))
+              .when(F.col("user_id").isNull(), F.lit("bad_user"))
+              .when(F.col("movie_id").isNull(), F.lit("bad_movie"))
+              .when(F.col("rating").isNull() | ~valid_star(F.col("rating")), F.lit("bad_rating"))
+              .when(F.col("epoch").isNull(), F.lit("bad_time"))
+              .when(F.col("_known").isNull(), F.lit("unknown_movie")))
+    return t.join(known, "movie_id", "left").withColumn("reason", reason).drop("p", "_known")
+
+
 def validate_lines(drops: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse ``user::movie::rating::epoch`` lines; return (valid lines, quarantine).
 
     Lines are stripped at both ends. Equal texts count once: the first delivery (lowest
     batch, then lowest line id) is kept and later copies are quarantined as 'repeat'.
     """
-    text = strip_edges(F.col("line"))
-    parts = F.split(text, "::", -1)
-    t = drops.select("drop_id", "batch_no", "line", text.alias("text"), parts.alias("p"))
-    f = [F.get(F.col("p"), i) for i in range(4)]
-    known = catalogue.select("movie_id", F.lit(True).alias("_known"))
-    t = t.select("drop_id", "batch_no", "line", "text", "p",
-                 F.when(f[0].rlike(_INT), f[0].try_cast("bigint")).alias("user_id"),
-                 F.when(f[1].rlike(_INT), f[1].try_cast("bigint")).alias("movie_id"),
-                 F.when(f[2].rlike(_DECIMAL), f[2].try_cast("double")).alias("rating"),
-                 F.when(f[3].rlike(_INT), f[3].try_cast("bigint")).alias("epoch"))
-    t = t.join(known, "movie_id", "left")
+    t = parse_lines(drops, catalogue)
     # First delivery per text as a grouped minimum: partial aggregation absorbs a text
     # repeated by a large share of the lines, and the join back is a skew-splittable
     # shuffle join instead of a window holding every copy of one text in one task.
     firsts = t.groupBy("text").agg(F.min(F.struct("batch_no", "drop_id")).alias("_first"))
     t = (t.join(firsts, "text", "left")
          .withColumn("_later", ~F.struct("batch_no", "drop_id").eqNullSafe(F.col("_first"))))
-    reason = (F.when(F.length("text") == 0, F.lit("empty"))
-              .when(F.size("p") != 4, F.lit("field_count"))
-              .when(F.col("user_id").isNull(), F.lit("bad_user"))
-              .when(F.col("movie_id").isNull(), F.lit("bad_movie"))
-              .when(F.col("rating").isNull() | ~valid_star(F.col("rating")), F.lit("bad_rating"))
-              .when(F.col("epoch").isNull(), F.lit("bad_time"))
-              .when(F.col("_known").isNull(), F.lit("unknown_movie"))
-              .when(F.col("_later"), F.lit("repeat")))
-    t = t.withColumn("reason", reason)
+    t = t.withColumn("reason", F.coalesce("reason", F.when(F.col("_later"), F.lit("repeat"))))
     valid = t.where(F.col("reason").isNull()).select(
         "user_id", "movie_id", "rating", F.timestamp_seconds("epoch").alias("rated_at"), "batch_no", "drop_id")
     quarantine = t.where(F.col("reason").isNotNull()).select("drop_id", "batch_no", "line", "reason")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,12 +33,26 @@ def read_samples(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(WINE_SCHEMA).parquet(path)
 
 
-def read_semicolon_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ';'-separated wine file with a header row using the declared schema.
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Wines from ';'-separated text files, each with a header line.
 
-    Header names with spaces are matched positionally; the schema gives snake_case names.
+    ``path`` is a file, a folder or a pattern. Columns are found by their header names
+    ("fixed acidity" is ``fixed_acidity``, in either case), whatever their order in a file, and
+    other columns are left out; a column that a file lacks is null there. Empty fields are null.
     """
-    return spark.read.csv(path, sep=";", header=True, schema=WINE_SCHEMA, enforceSchema=True)
+    # The header is the line that names the score. Files with the same header are read together.
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    headers = (lines.where(F.lower("value").contains("quality")).groupBy("value")
+               .agg(F.collect_set("file").alias("files")).collect())
+    out = spark.createDataFrame([], WINE_SCHEMA)
+    for header in headers:
+        names = [re.sub(r"[\W_]+", "_", h.strip().strip('"').lower()) for h in header["value"].split(";")]
+        fields = T.StructType([T.StructField(f"{i}_{n}", T.StringType()) for i, n in enumerate(names)])
+        read = spark.read.csv([unquote(f) for f in header["files"]], sep=";", header=True, schema=fields)
+        out = out.unionByName(read.select(*[
+            (F.col(f"`{names.index(f.name)}_{f.name}`") if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in WINE_SCHEMA]))
+    return out
 
 
 def unify(tables: dict[str, DataFrame]) -> DataFrame:
