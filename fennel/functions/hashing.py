@@ -10,18 +10,12 @@ which makes every draw auditable outside Spark.
 
 from __future__ import annotations
 
-import math
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 KEY_BITS = 60
 
-# Probabilities P(K <= k) of a Poisson(1) count, up to the last k that a 60-bit key can tell from 1.
-POISSON1_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(18)))
-
 
 def canonical_text(df: DataFrame, name: str) -> Column:
     """The column written as text the same way in every engine (null -> '')."""
@@ -45,11 +39,3 @@ def hash_key(df: DataFrame, seed: int, salt: str, cols: list[str]) -> Column:
 def uniform(df: DataFrame, seed: int, salt: str, cols: list[str]) -> Column:
     """A number in [0, 1) from :func:`hash_key`."""
     return hash_key(df, seed, salt, cols).cast("double") / F.lit(float(1 << KEY_BITS))
-
-
-def poisson1(u: Column) -> Column:
-    """Poisson(1) count by inverting its distribution function at ``u``."""
-    expr = F.lit(len(POISSON1_CDF))
-    for k in range(len(POISSON1_CDF) - 1, -1, -1):
-        expr = F.when(u < F.lit(POISSON1_CDF[k]), F.lit(k)).otherwise(expr)
-    return expr.cast("int")

@@ -1,10 +1,12 @@
-"""Relational helpers: size-checked broadcasts, null-safe natural joins, tied top-k."""
+"""Relational helpers: size-checked broadcasts, tied top-k, numbered keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fennel.store import ensure_checkpoint_dir
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when its row count is known to be within ``max_rows``.
@@ -18,39 +20,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def shared_columns(left: DataFrame, right: DataFrame) -> list[str]:
-    return [c for c in left.columns if c in set(right.columns)]
-
-
-def natural_join(left: DataFrame, right: DataFrame, how: str = "inner",
-                 on: list[str] | None = None) -> DataFrame:
-    """Join on all shared column names where null matches null (as data-frame tools do).
-
-    SQL equality never matches NULL; this uses ``<=>`` on every key so that a NULL key on
-    both sides matches. For semi and anti joins only the left columns are returned.
-    """
-    keys = on or shared_columns(left, right)
-    if not keys:
-        raise ValueError("no shared columns to join on")
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    joined = left.join(r, cond, how)
-    if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
-        return joined
-    rest = [F.col(f"_r_{c}").alias(c) for c in right.columns if c not in keys]
-    if how in ("right", "right_outer"):
-        key_cols = [F.col(f"_r_{k}").alias(k) for k in keys]
-    elif how in ("full", "outer", "full_outer"):
-        key_cols = [F.coalesce(left[k], F.col(f"_r_{k}")).alias(k) for k in keys]
-    else:
-        key_cols = [left[k] for k in keys]
-    others = [left[c] for c in left.columns if c not in keys]
-    return joined.select(*key_cols, *others, *rest)
-
-
 def top_n_with_ties(df: DataFrame, order_col: str, n: int, descending: bool = True) -> DataFrame:
     """Rows whose ``order_col`` is at least (at most) the n-th best value: ties at the cut kept.
 
@@ -72,3 +41,25 @@ def ranked_top(df: DataFrame, n: int, order: list, rank_col: str = "rank") -> Da
     top = df.orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     return top.withColumn(rank_col, F.row_number().over(w).cast("int"))
+
+
+def numbered(rows: DataFrame, key: str) -> DataFrame:
+    """``key, <key>_no``: every distinct key with a number from 0, without gaps.
+
+    Numbers count on from partition to partition, so only one count per partition comes to
+    the driver.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    keys = rows.select(key).where(F.col(key).isNotNull()).distinct().select(
+        key, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at")).checkpoint()
+    counts = {r["_part"]: (r["n"], r["first"]) for r in keys.groupBy("_part").agg(
+        F.count("*").alias("n"), F.min("_at").alias("first")).collect()}
+    shifts, before = [], 0
+    for part, (n, first) in sorted(counts.items()):
+        shifts.append((part, before - first))
+        before += n
+    if before > 2**31 - 1:
+        raise ValueError(f"more than 2^31 different values of {key}")
+    return keys.join(F.broadcast(spark.createDataFrame(shifts, "_part int, _shift long")), "_part").select(
+        key, (F.col("_at") + F.col("_shift")).cast("int").alias(f"{key}_no"))

@@ -151,8 +151,3 @@ def leak_free_sides(df: DataFrame, drawn: str, keys: list[str], checked_side: st
             .otherwise(F.lit(fallback_side)))
     out = flagged.withColumn("side", side)
     return out.drop(*[f"_in{i}" for i in range(len(keys))])
-
-
-def ceil_quota(p: float, n: int) -> int:
-    """``ceil(p * n)`` as the split computes it (guarding against float noise)."""
-    return math.ceil(p * n - 1e-9)

@@ -132,11 +132,3 @@ def gaussian_kde(values: DataFrame, group_cols: list[str], range_cols: list[str]
     phi = F.exp(-0.5 * z * z) / F.lit((2 * 3.141592653589793) ** 0.5)
     return (joined.groupBy(*group_cols, "i", "x").agg(
         (F.sum(F.col("c") * phi) / (F.first("n") * F.first("h"))).alias("density")))
-
-
-def type7_quantiles(values: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
-    """Linear-interpolation quantiles (type 7) of several columns in one aggregate."""
-    aggs = []
-    for c in cols:
-        aggs.append(F.percentile(F.col(c), F.array(*[F.lit(p) for p in probs])).alias(c))
-    return values.agg(*aggs)

@@ -6,7 +6,6 @@ import os
 import pytest
 
 from fennel import store
-from fennel.functions.hashing import POISSON1_CDF
 from fennel.plans import explore, matrix, wine
 from fennel.sources import drops
 from fennel.streaming import ingest
@@ -65,7 +64,3 @@ def test_complete_wines_are_split_after_leaving_out_nulls(spark, folder):
     rows = wine.split_table(spark, folder, complete=True).groupBy("quality_lvl").pivot("side", ["train", "test"]).count()
     for r in rows.na.fill(0).collect():
         assert r.train == math.ceil(0.8 * (r.train + r.test))
-
-
-def test_bootstrap_counts_have_no_early_cap():
-    assert len(POISSON1_CDF) > 15 and abs(POISSON1_CDF[-1] - 1) < 1e-14
