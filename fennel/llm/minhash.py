@@ -69,8 +69,8 @@ _BLANK = np.array([chr(c).isspace() for c in range(0x3001)])
 _UP, _DOWN = _powers(int(_PRIME), 1 << 18), _powers(pow(int(_PRIME), -1, 1 << 64), 1 << 18)
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the words of all ``texts``, and how many words each text has.
+def placed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all ``texts``, joined by line feeds, and where each begins and ends there.
 
     A word's hash is a polynomial in its characters, read off as the difference of two
     running sums, so no word becomes an object of its own.
@@ -83,8 +83,14 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     begin, end = edge[::2], edge[1::2]
     sums = np.cumsum(_mix((codes + np.uint64(1)) * _PRIME) * up[:len(codes)])
     before = np.where(begin > 0, sums[begin - 1], np.uint64(0)) if len(begin) else np.zeros(0, np.uint64)
+    return _mix((sums[end - 1] - before) * down[begin]), begin, end
+
+
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all ``texts``, and how many words each text has."""
+    hashes, begin, _ = placed_words(texts)
     stops = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-    return _mix((sums[end - 1] - before) * down[begin]), np.diff(np.searchsorted(begin, stops), prepend=0)
+    return hashes, np.diff(np.searchsorted(begin, stops), prepend=0)
 
 
 def _combine(h: np.ndarray, width: int) -> np.ndarray:

@@ -1,60 +1,95 @@
-"""Find paragraphs that repeat, exactly or nearly, within and across documents."""
+"""Find passages that repeat, exactly or nearly, within and across documents.
+
+A repeated passage rarely begins and ends with a line, so the words themselves decide where
+texts are cut: between two words whose hash is smaller than those of the pairs around it. Two
+texts that share a passage are then cut alike inside it, whatever stands before and after.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fennel.llm import minhash
 from fennel.llm.common import written
 
-# 12 bands of 5 rows: a pair of similarity 0.8 is found with a chance of 0.99.
-RECALL, HASHES = 0.99, 64
-# Shorter paragraphs are headings and set phrases, which different texts share by right.
+# 5 bands of 3 rows: a pair of similarity 0.8 is found with a chance of 0.97. Shared passages
+# span several such pairs, so few hashes will do for the many passages there are.
+RECALL, HASHES = 0.97, 16
+# Shorter passages are headings and set phrases, which different texts share by right.
 LEAST_WORDS = 20
+# A cut has the smallest hash among so many word pairs on each side. A shared passage of 50
+# words then holds a whole passage in 94 of 100 cases, one of 60 in 99.
+NEIGHBOURS = 6
 
 
-def paragraph_spans(text: str) -> list[tuple[int, int]]:
-    """Start and end (code points) of each line with at least ``LEAST_WORDS`` words."""
-    spans, start = [], 0
-    for line in text.split("\n"):
-        if len(line.split()) >= LEAST_WORDS:
-            spans.append((start, start + len(line)))
-        start += len(line) + 1
-    return spans
+def passage_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end (code points) of the passage from each cut to the first cut at least ``LEAST_WORDS`` words on."""
+    hashes, begin, end = minhash.placed_words([text])
+    n = len(hashes)
+    if n < LEAST_WORDS:
+        return []
+    pair = hashes[:-1] * np.uint64(3) + hashes[1:]
+    padded = np.pad(pair, NEIGHBOURS, constant_values=np.iinfo(np.uint64).max)
+    around = np.lib.stride_tricks.sliding_window_view(padded, NEIGHBOURS).min(axis=1)
+    # Of equal hashes the first counts, so a word repeated over and over makes no cuts.
+    least = (pair < around[:n - 1]) & (pair <= around[NEIGHBOURS + 1:])
+    cuts = np.r_[0, np.flatnonzero(least) + 1, n]
+    last = cuts[np.minimum(np.searchsorted(cuts, cuts + LEAST_WORDS), len(cuts) - 1)]
+    whole = last - cuts >= LEAST_WORDS
+    return list(zip(begin[cuts[whole]].tolist(), end[last[whole] - 1].tolist()))
 
 
-def repeated_paragraphs(docs: DataFrame, similarity: float = minhash.SIMILARITY) -> DataFrame:
-    """Every paragraph of a repeating class: ``doc_id, start, end, class_doc_id, class_start, removed``.
+def repeated_passages(docs: DataFrame, similarity: float = minhash.SIMILARITY) -> DataFrame:
+    """Every passage of a repeating class: ``doc_id, start, end, class_doc_id, class_start, removed``.
 
-    Paragraphs of at least ``similarity`` are linked and connected links form a class. Its
-    first paragraph, by ``doc_id`` and place, stays; the others are ``removed``.
+    Passages of at least ``similarity`` are linked and connected links form a class. Its
+    first passage, by ``doc_id`` and place, stays, and so do those that overlap it; the others are
+    ``removed``. Rows without a ``doc_id`` are left out.
     """
-    found = written(minhash.passages(docs, paragraph_spans, *minhash.choose_bands(similarity, RECALL, HASHES))
-                    .where("doc_id is not null"), "paragraphs")
+    found = written(minhash.passages(docs, passage_spans, *minhash.choose_bands(similarity, RECALL, HASHES))
+                    .where("doc_id is not null"), "passages")
     linked = minhash.classes(docs, found, similarity).select("node", "class")
-    texts = (found.groupBy("node").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-             .join(linked, "node", "left").where("n > 1 or class is not null")
+    place = F.struct("doc_id", "start", "end")
+    texts = (found.groupBy("node").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+             .join(linked, "node", "left").where("first < last or class is not null")
              .withColumn("class", F.coalesce("class", "node")))
     texts = written(texts, "texts")
-    heads = texts.groupBy("class").agg(F.min("first").alias("head"))
+    # Overlapping passages of one document can be similar, which repeats nothing.
+    heads = texts.groupBy("class").agg(F.min("first").alias("head"), F.max("last").alias("tail")).where(
+        "head.doc_id < tail.doc_id or head.end <= tail.start").select("class", "head")
     named = written(texts.join(heads, "class").select("node", "head"), "named")
     return found.join(minhash.bounded_broadcast(named, minhash.BROADCAST_ROWS), "node").select(
         "doc_id", "start", "end", F.col("head.doc_id").alias("class_doc_id"), F.col("head.start").alias("class_start"),
-        (F.struct("doc_id", "start") != F.col("head")).alias("removed"))
+        ((F.col("doc_id") != F.col("head.doc_id")) | (F.col("start") >= F.col("head.end"))).alias("removed"))
 
 
 def removals(docs: DataFrame) -> DataFrame:
-    """One row per document that loses or shares a paragraph.
+    """One row per document that loses or shares a passage.
 
-    ``doc_id, n_removed, n_chars_removed, removed`` (sorted spans) and ``kept_for`` (the
-    documents that keep the paragraphs this one loses). Documents with no long paragraph,
-    and null or empty texts, have no row; repeated rows of one ``doc_id`` are taken together.
+    ``doc_id, n_removed, n_chars_removed, removed`` (sorted spans that don't touch each other) and
+    ``kept_for`` (the documents that keep the passages this one loses). Documents that share no
+    passage, null and empty texts, and rows without a ``doc_id`` have no row here; repeated rows of one
+    ``doc_id`` are taken together.
     """
-    spans = repeated_paragraphs(docs)
+    def join_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for doc_id, parts, kept_for in zip(batch["doc_id"], batch["parts"], batch["kept_for"]):
+                spans = np.array(sorted((p["start"], p["end"]) for p in parts), np.int64).reshape(-1, 2)
+                reach = np.maximum.accumulate(spans[:, 1]) if len(spans) else spans[:, 1]
+                first = np.flatnonzero(np.r_[True, spans[1:, 0] > reach[:-1]]) if len(spans) else []
+                joined = [{"start": int(spans[i, 0]), "end": int(reach[j - 1])} for i, j in zip(first, [*first[1:], len(spans)])]
+                out.append((doc_id, len(joined), sum(s["end"] - s["start"] for s in joined), joined, sorted(kept_for)))
+            yield pd.DataFrame(out, columns=["doc_id", "n_removed", "n_chars_removed", "removed", "kept_for"])
+
     lost = F.col("removed")
-    size = F.when(lost, F.col("end") - F.col("start")).otherwise(0)
-    return spans.groupBy("doc_id").agg(
-        F.sum(lost.cast("int")).alias("n_removed"), F.sum(size).alias("n_chars_removed"),
-        F.sort_array(F.collect_list(F.when(lost, F.struct("start", "end")))).alias("removed"),
-        F.sort_array(F.collect_set(F.when(lost, F.col("class_doc_id")))).alias("kept_for"))
+    return repeated_passages(docs).groupBy("doc_id").agg(
+        F.collect_set(F.when(lost, F.struct("start", "end"))).alias("parts"),
+        F.collect_set(F.when(lost, F.col("class_doc_id"))).alias("kept_for")).mapInPandas(
+        join_spans, "doc_id long, n_removed long, n_chars_removed long, removed array<struct<start: long, end: long>>, "
+                    "kept_for array<long>")
