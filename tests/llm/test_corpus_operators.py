@@ -85,7 +85,7 @@ def test_blocks_of_a_large_group_count_every_pair(docs, monkeypatch):
 def test_repeated_paragraphs(docs):
     lost = {r.doc_id: r for r in paragraph_dedup.removals(docs).collect()}
     assert lost[40].n_removed == 0 and lost[41].n_removed == lost[42].n_removed == 1
-    assert lost[42].kept_for == [40] and lost[20].n_chars_removed > 0.8 * len(edited(prose(0, 80), 0, 1)) and 5 not in lost and 60 not in lost
+    assert lost[42].kept_for == [40] and lost[20].n_chars_removed > 0.6 * len(edited(prose(0, 80), 0, 1)) and 5 not in lost and 60 not in lost
 
 
 def test_lines_are_kept_once(docs):

@@ -36,7 +36,7 @@ def test_passages_inside_other_lines(spark):
 
 
 def test_one_text_alone_repeats_nothing(spark):
-    """Overlapping passages of one document are similar to each other, which is no repetition."""
+    """Prose without repeats loses nothing, and neither does one word said over and over."""
     rng = random.Random(2)
     rows = [(i, " ".join(prose(rng, 3000))) for i in range(20)] + [(50, "same " * 5000)]
     assert paragraph_dedup.removals(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
@@ -48,6 +48,6 @@ def test_cuts_follow_the_words():
     spans = []
     for before in (7, 93):
         text = " ".join(prose(rng, before) + shared + prose(rng, 40))
-        spans.append({text[a:b] for a, b in paragraph_dedup.passage_spans(text)})
+        spans.append({text[a:b] for a, b in paragraph_dedup.piece_spans(text)})
     assert len(spans[0] & spans[1]) >= 8
-    assert paragraph_dedup.passage_spans("one two") == paragraph_dedup.passage_spans("") == []
+    assert paragraph_dedup.piece_spans("one two") == paragraph_dedup.piece_spans("") == []
