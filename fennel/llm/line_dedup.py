@@ -182,4 +182,4 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept)
     out = joined.withColumn("text", text).withColumn("n_lines_removed", F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed")))
     return (out.where(F.col("_removed").isNull() | F.col("text").rlike(r"\S"))
-            .select(*docs.columns, "n_lines_removed"))
+            .select(*[c for c in docs.columns if c != "n_lines_removed"], "n_lines_removed"))

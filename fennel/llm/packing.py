@@ -32,6 +32,8 @@ SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = (0).to_bytes(4, "little")
 # Pre-tokeniser of the byte-level vocabulary, as its rank file prescribes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The vocabulary's one added token, which is read whole wherever it stands in a text.
+ADDED_TOKEN, ADDED_ID = "<|endoftext|>", (50256).to_bytes(4, "little")
 CACHED_WORDS = 300_000
 
 
@@ -59,6 +61,9 @@ class WordTokens(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        return ADDED_ID.join([self._plain(part) for part in text.split(ADDED_TOKEN)])
+
+    def _plain(self, text: str) -> bytes:
         if self._beside_space.search(text) or text[:1] == " " or text[-1:] == " ":
             return b"".join([self[w] for w in self._lone_space.split(text)])
         first, *rest = text.split(" ")

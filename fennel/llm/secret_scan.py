@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -131,14 +133,16 @@ def scan(docs: DataFrame, pairs: DataFrame | None = None, least_ratio: float = L
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 text = text or ""
                 base = pattern_spans(text)
+                starts = sorted(s for s, _, _ in base)
+                reach = list(accumulate((e for _, _, e in sorted(base)), max))
                 extra = [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
                          if likelihood_ratio(m[0], table) >= least_ratio
-                         and not any(s < m.end() and m.start() < e for s, _, e in base)]
+                         and not ((i := bisect_left(starts, m.end())) and reach[i - 1] > m.start())]
                 n = [sum(k == kind for _, k, _ in base) for kind in range(3)]
-                rows.append((doc_id, *n, len(extra), hashlib.sha256(_digest(base).encode()).hexdigest(),
-                             _digest(sorted(base + extra))))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_assign", "n_access", "n_hex", "n_random",
-                                              "base_sha256", "spans"]).astype({"doc_id": "Int64"})
+                rows.append((doc_id, *n, hashlib.sha256(_digest(base).encode()).hexdigest(),
+                             _digest(sorted(base + extra)), len(extra)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans",
+                                              "n_random"]).astype({"doc_id": "Int64"})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        find, "doc_id long, n_assign long, n_access long, n_hex long, n_random long, base_sha256 string, spans string")
+        find, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_random long")

@@ -206,6 +206,23 @@ def test_packing_round_trip(docs, texts):
         assert s["offset"].tolist() == [0, *s["length"].cumsum().tolist()[:-1]] and s["length"].sum() <= 64
 
 
+def test_added_token_inside_a_text():
+    import os
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    words = packing.WordTokens(packing.read_ranks())
+    for text in ("<|endoftext|>", "one <|endoftext|> two  three", "<|endoftext|><|endoftext|> x", "a<|endoftext|"):
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_columns_with_the_names_of_results(spark):
+    """A column of the input that is named like a result gives way to it; no column comes twice."""
+    rows = spark.createDataFrame([(1, "same line of more than thirty characters", 7), (2, "short", 8)],
+                                 "doc_id long, text string, n_lines_removed int")
+    out = line_dedup.deduplicate_lines(rows)
+    assert out.columns == ["doc_id", "text", "n_lines_removed"] and {r.n_lines_removed for r in out.collect()} == {0}
+
+
 def test_plan_uses_every_piece():
     have = {2048: 5, 2000: 3, 48: 1, 20: 2, 28: 2, 1000: 7, 1: 50}
     plan = packing.plan(have)
