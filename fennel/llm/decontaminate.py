@@ -1,9 +1,10 @@
 """Find benchmark passages in documents by spaced seeds, tolerating substituted words.
 
-A seed is the hash of the words that a fixed mask picks from eight in a row. Words under
+A seed is the hash of the words that a fixed mask picks from a few in a row. Words under
 the mask's gaps may differ, so a passage with replaced words still has matching seeds.
 Seeds of all word positions of the documents are joined with those of the benchmark; each
-hit aligns a document with an item, and the words around it are compared one by one.
+hit aligns a document with an item, and the words around it are compared one by one. The
+masks together miss no passage that this comparison would accept.
 
 Only DataFrame functions are used: the seeds never leave the JVM.
 """
@@ -16,31 +17,36 @@ from pyspark.sql import functions as F
 from fennel.llm.common import written
 from fennel.operators.relational import bounded_broadcast
 
-# Word offsets that each mask looks at.
-MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7))
-SPAN = 8
 # An overlap counts when, of this many words in a row, at least this share agrees.
 OVERLAP_WORDS, AGREEING = 13, 0.75
+# Items with fewer words than this must agree in all of them.
+TOLERANT_WORDS = 8
+# Word offsets that each mask looks at. Wherever 3 of 13 words are replaced, one of these still fits.
+MASKS = ((0, 1, 2, 4, 5), (0, 1, 4, 6, 7), (0, 1, 2, 3, 4), (0, 1, 2, 3, 7))
+# The same for items of fewer than 13 words, where a quarter may be replaced.
+SHORT_MASKS = ((0, 1, 2), (0, 1, 3, 4))
+LEAST_WORDS = 3
 BROADCAST_ROWS = 1_000_000
 
 
 def _words(text: Column) -> Column:
-    """Hashes of the lower-cased words of a text (blank ends count as a word, to no effect)."""
-    return F.transform(F.split(F.lower(text), r"\s+"), lambda w: F.xxhash64(w))
+    """Hashes of the lower-cased words of a text."""
+    return F.transform(F.split(F.btrim(F.lower(text), F.lit(" \t\n\x0b\f\r")), r"\s+"), lambda w: F.xxhash64(w))
 
 
-def seeds(texts: DataFrame, *ids: str) -> DataFrame:
-    """``ids, at, seed``: one seed per mask for each position with room for a mask.
+def seeds(texts: DataFrame, *ids: str, masks: tuple[tuple[int, ...], ...] = MASKS + SHORT_MASKS) -> DataFrame:
+    """``ids, at, seed``: one seed per mask for each position where the mask fits.
 
     Positions become rows before they are hashed, so that seeds are computed in generated
     code and, on their way to a broadcast join, never stored.
     """
-    last = F.size("words") - SPAN
+    last = F.size("words") - LEAST_WORDS
     at = texts.select(*ids, _words(F.col("text")).alias("words")).where(last >= 0).select(
         *ids, "words", F.explode(F.sequence(F.lit(0), last)).alias("at"))
     return at.select(*ids, "at", F.explode(F.array(*[
-        F.xxhash64(F.lit(m), *[F.get("words", F.col("at") + k) for k in mask])
-        for m, mask in enumerate(MASKS)])).alias("seed"))
+        F.when(F.col("at") + mask[-1] < F.size("words"),
+               F.xxhash64(F.lit(str(mask)), *[F.get("words", F.col("at") + k) for k in mask]))
+        for mask in masks])).alias("seed")).where("seed is not null")
 
 
 def _agreement(text: Column, item: Column, shift: Column) -> Column:
@@ -61,10 +67,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``. Returns
     ``doc_id, text_hash, item_id, agreement``: the hash tells apart rows that share a
-    ``doc_id``, and equal rows give one pair. Null or empty texts, and items of fewer than
-    eight words, are in no pair.
+    ``doc_id``, and equal rows give one pair. Items of three to seven words are found word for
+    word only. Null or empty texts, and items of one or two words, which any text may hold by
+    chance, are in no pair.
     """
-    known = written(seeds(benchmark, "item_id").select("item_id", F.col("at").alias("item_at"), "seed").distinct(), "seeds")
+    short = F.size(_words(F.col("text"))) < OVERLAP_WORDS
+    known = seeds(benchmark.where(~short), "item_id", masks=MASKS).unionByName(
+        seeds(benchmark.where(short), "item_id", masks=SHORT_MASKS))
+    known = written(known.select("item_id", F.col("at").alias("item_at"), "seed").distinct(), "seeds")
     identity = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
     hits = (seeds(docs.select(*identity, "text"), "doc_id", "text_hash").join(bounded_broadcast(known, BROADCAST_ROWS), "seed")
             .select("doc_id", "text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
@@ -76,9 +86,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = (hits.join(texts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
              .join(items, F.col("item_id") == F.col("item")))
     agreement = _agreement(F.col("words"), F.col("item_words"), F.col("shift"))
-    return (pairs.select("doc_id", "text_hash", "item_id", agreement.alias("agreement"))
-            .groupBy("doc_id", "text_hash", "item_id").agg(F.max("agreement").alias("agreement"))
-            .where(F.col("agreement") >= AGREEING))
+    needed = F.when(F.size("item_words") < TOLERANT_WORDS, 1.0).otherwise(AGREEING)
+    return (pairs.select("doc_id", "text_hash", "item_id", agreement.alias("agreement"), needed.alias("needed"))
+            .where("agreement >= needed")
+            .groupBy("doc_id", "text_hash", "item_id").agg(F.max("agreement").alias("agreement")))
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, on small rows made up for the tests."""
 
 import hashlib
+import itertools
 import random
 import zlib
 
@@ -154,6 +155,22 @@ def test_benchmark_passages_with_substituted_words(spark, docs):
     assert decontaminate.clean_documents(found, items).count() == docs.count()
 
 
+def test_no_accepted_overlap_is_missed(spark):
+    """Every way to replace words of an item that leaves enough of them, for items of all short lengths."""
+    rows, want = [], set()
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(n))) for n in range(1, 14)]
+    for n, text in items:
+        most = n // 4 if n >= decontaminate.TOLERANT_WORDS else 0
+        for replaced in [*itertools.combinations(range(n), most), *itertools.combinations(range(n), most + 1)]:
+            words = ["other" if k in replaced else w for k, w in enumerate(text.split())]
+            rows.append((len(rows), f" before {' '.join(words)} \n"))
+            if len(replaced) == most and n >= decontaminate.LEAST_WORDS:
+                want.add((len(rows) - 1, n))
+    found = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want
+
+
 def test_suffix_array():
     r = np.random.default_rng(1)
     for n in (1, 2, 7, 60, 300):
