@@ -31,6 +31,8 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 # A block of a candidate group holds about so many passages and shingles at most.
 BLOCK_PASSAGES, BLOCK_SHINGLES = 1500, 1_000_000
 COLUMNS_AT_ONCE = 4096
+# Small groups are compared together, up to so many passages; so many bytes of shingles count as one more.
+PASSAGES_TOGETHER, WEIGHT_BYTES = 100, 16_384
 # Passages are signed together, up to so many and so many characters (a longer one goes by itself).
 PASSAGES_AT_ONCE, CHARACTERS_AT_ONCE = 20_000, 200_000
 # Side tables up to this many rows (of some 50 bytes) are broadcast, larger ones shuffled.
@@ -201,12 +203,15 @@ def _pairwise(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def _links(left: pd.DataFrame, right: pd.DataFrame | None, similarity: float) -> pd.DataFrame:
-    """Links of each passage within one block (``right`` is None) or between two blocks."""
+    """Links of each passage within its block (``right`` is None) or between two blocks.
+
+    ``left`` may hold several blocks: only passages of the same ``group`` are linked.
+    """
     other = left if right is None else right
     a, b = ([np.frombuffer(x, np.uint64) for x in side["shingles"]] for side in (left, other))
     both = _pairwise(a, b)
     union = np.array([len(x) for x in a])[:, None] + np.array([len(x) for x in b]) - both
-    linked = both >= similarity * union
+    linked = (both >= similarity * union) & (left["group"].to_numpy()[:, None] == other["group"].to_numpy())
     if right is None:
         np.fill_diagonal(linked, False)
     heads_a, heads_b = left["node"].to_numpy().copy(), other["node"].to_numpy().copy()
@@ -229,11 +234,17 @@ def _compare(cells: DataFrame, similarity: float) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in key_runs(batches, "cell"):
             rows = rows.drop_duplicates(["component", "low", "high", "node"])
-            for (_, low, high), cell in rows.groupby(["component", "low", "high"], sort=False):
-                if low == high:
-                    yield _links(cell, None, similarity)
-                elif cell["block"].nunique() == 2:
-                    yield _links(cell[cell["block"] == low], cell[cell["block"] == high], similarity)
+            rows["group"] = rows.groupby(["component", "low", "high"], sort=False).ngroup()
+            within = rows["low"] == rows["high"]
+            for _, cell in rows[~within].groupby("group", sort=False):
+                if cell["block"].nunique() == 2:
+                    low = cell["block"] == cell["low"]
+                    yield _links(cell[low], cell[~low], similarity)
+            blocks = rows[within]
+            weight = (1 + blocks["shingles"].str.len() // WEIGHT_BYTES).groupby(blocks["group"]).sum()
+            together = (weight.cumsum() - weight) // PASSAGES_TOGETHER
+            for _, some in blocks.groupby(blocks["group"].map(together), sort=False):
+                yield _links(some, None, similarity)
 
     # Every cell is a bounded unit of work.
     return (cells.withColumn("cell", F.xxhash64("component", "low", "high")).repartition("cell")

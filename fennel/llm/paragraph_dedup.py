@@ -36,7 +36,9 @@ def piece_spans(text: str) -> list[tuple[int, int]]:
         return []
     pair = hashes[:-1] * np.uint64(3) + hashes[1:]
     padded = np.pad(pair, NEIGHBOURS, constant_values=np.iinfo(np.uint64).max)
-    around = np.lib.stride_tricks.sliding_window_view(padded, NEIGHBOURS).min(axis=1)
+    around = padded[:n + NEIGHBOURS]
+    for i in range(1, NEIGHBOURS):
+        around = np.minimum(around, padded[i:n + NEIGHBOURS + i])
     # Of equal hashes the first counts, so a word repeated over and over makes no cuts.
     least = (pair < around[:n - 1]) & (pair <= around[NEIGHBOURS + 1:])
     cuts = np.r_[0, np.flatnonzero(least) + 1, n]
