@@ -146,6 +146,29 @@ def score(predicted: DataFrame, lambdas: list[float], rating: str = "rating",
         F.col("n_missing").cast("bigint").alias("n_missing"), "min_pred", "max_pred")
 
 
+def score_nested(rows: DataFrame, effects: Effects, names: list[str], rating: str = "rating",
+                 broadcast_rows: int = 2_000_000) -> DataFrame:
+    """RMSE of the mean alone, then with one more stage each, from a single pass over ``rows``.
+
+    ``names`` labels the models, from no stage to all of them. The first penalty's effects
+    are used. As in ``score``, a model that misses any row has a null RMSE. Returns
+    ``method, rmse, n_missing, n_test``.
+    """
+    joined = rows.crossJoin(F.broadcast(effects.mu.select("mu")))
+    preds = [F.col("mu")]
+    for i, stage in enumerate(effects.stages):
+        table = effects.tables[stage.name].select(stage.key, F.col("b_0").alias(f"_e{i}"))
+        joined = joined.join(bounded_broadcast(table, broadcast_rows), stage.key, "left")
+        preds.append(preds[-1] + F.col(f"_e{i}"))
+    sums = joined.agg(F.count("*").alias("n_test"), *[
+        agg for i, p in enumerate(preds) for agg in (
+            F.sum((F.col(rating) - p) * (F.col(rating) - p)).alias(f"sse_{i}"), F.count_if(p.isNull()).alias(f"missing_{i}"))])
+    return sums.select("n_test", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("method"), F.when(F.col(f"missing_{i}") == 0, F.sqrt(
+            F.try_divide(F.col(f"sse_{i}"), F.col("n_test")))).alias("rmse"), F.col(f"missing_{i}").alias("n_missing"))
+        for i, name in enumerate(names)]))).select("method", "rmse", "n_missing", "n_test")
+
+
 def sweep(train: DataFrame, test: DataFrame, stages, lambdas: list[float], rating: str = "rating",
           clamp: tuple[float, float] | None = None) -> DataFrame:
     """Fit on ``train`` for every penalty and score each on ``test``."""

@@ -110,7 +110,9 @@ def holdout_table(spark: SparkSession, folder: str, p: float = HOLDOUT_P, seed:
 
     def build():
         f = quantile_strata(fact(spark, folder), "rating")
-        drawn = exact_stratified_draw(f, ["stratum"], p, seed, src.FACT_KEY, salt="holdout")
+        # Written once: the sides read the draw several times.
+        drawn = store.materialise(spark, "holdout_draw", key, lambda: exact_stratified_draw(
+            f, ["stratum"], p, seed, src.FACT_KEY, salt="holdout").select(*src.FACT_COLUMNS, "drawn"))
         sided = leak_free_sides(drawn, "drawn", ["user_id", "movie_id"], checked_side="validation",
                                 reference_side="main", fallback_side="main")
         return _with_time_keys(sided.select(*src.FACT_COLUMNS, "side"))
@@ -125,7 +127,8 @@ def train_test_table(spark: SparkSession, folder: str, p: float = TRAIN_P, seed:
     def build():
         main = holdout_table(spark, folder).where(F.col("side") == "main").drop("side")
         m = quantile_strata(main, "rating")
-        drawn = exact_stratified_draw(m, ["stratum"], p, seed, src.FACT_KEY, salt="train_test")
+        drawn = store.materialise(spark, "train_test_draw", key, lambda: exact_stratified_draw(
+            m, ["stratum"], p, seed, src.FACT_KEY, salt="train_test").drop("stratum"))
         # The drawn rows are train; the rest are checked against them.
         sided = leak_free_sides(drawn, "drawn", ["movie_id", "user_id"], checked_side="test",
                                 reference_side="train", fallback_side="dropped", check_drawn=False)
@@ -263,23 +266,14 @@ def year_effect_variant(spark: SparkSession, folder: str) -> DataFrame:
 def effects_model_report(spark: SparkSession, folder: str) -> DataFrame:
     """League table: test RMSE of the five plain models and the best regularised one."""
     eff = _fitted(spark, folder, "train", fx.FOUR_STAGES, FINAL_PENALTY_GRID)
-    test = test_rows(spark, folder)
-    parts = []
-    for method, stages in STAGE_PREFIXES.items():
-        prefix = fx.Effects(lambdas=eff.lambdas[:1], mu=eff.mu, stages=list(stages),
-                            tables={s.name: eff.tables[s.name] for s in stages})
-        parts.append(fx.score(fx.predict(test, prefix), prefix.lambdas)
-                     .select(F.lit(method).alias("method"), "rmse", "n_missing", "n_test"))
+    plain = fx.score_nested(test_rows(spark, folder), eff, list(STAGE_PREFIXES))
     sweep = _sweep(spark, folder, fx.FOUR_STAGES, FINAL_PENALTY_GRID)
     # The best penalty, or 0 when every penalty scored null (as for the final model).
     best = pick_best_lambda(sweep.select("lambda", "rmse")).select(
         F.coalesce(F.col("lambda"), F.lit(0.0)).alias("lambda"))
     reg = (sweep.join(F.broadcast(best), "lambda")
            .select(F.lit("regularised").alias("method"), "rmse", "n_missing", "n_test"))
-    out = parts[0]
-    for p in parts[1:] + [reg]:
-        out = out.unionByName(p)
-    return out
+    return plain.unionByName(reg)
 
 
 def _final_lambda(spark, folder) -> float | None:
