@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fennel.llm import (components, decontaminate, language_rules, line_dedup, line_quality, minhash, ngram_join, packing,
                         paragraph_dedup, repeated_bytes, secret_scan, suffix_sort, url_reputation)
@@ -333,3 +334,16 @@ def test_empty_tables(spark, no_docs):
                 repeated_bytes.remove_repeats(no_docs), language_rules.judge(no_docs), secret_scan.scan(no_docs),
                 line_quality.score_documents(no_docs, line_quality.train(no_docs, labels))):
         assert out.columns and out.count() == 0
+
+
+def test_bits_tell_distant_lines_apart(spark):
+    rng = random.Random(4)
+    line = " ".join(rng.choice(["amber", "cedar", "flint", "maple", "river", "stone"]) + str(rng.randrange(99)) for _ in range(30))
+    # Made-up lines: one with a changed word, one of other words.
+    lines = [line, line.replace(line.split()[7], "birch", 1), " ".join(f"{w[::-1]}" for w in line.split())]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select(line_dedup._run_set(F.col("line")).alias("runs"))
+    found = [(set(r.runs), r.bits) for r in rows.select("runs", line_dedup._parities(F.col("runs")).alias("bits")).collect()]
+    for (a, x), (b, y) in itertools.combinations(found, 2):
+        apart = sum(((p ^ q) & (2**64 - 1)).bit_count() for p, q in zip(x, y))
+        assert apart <= len(a ^ b)
+        assert (apart * 9 <= len(a) + len(b)) == (5 * len(a & b) >= 4 * len(a | b))
