@@ -347,3 +347,12 @@ def test_bits_tell_distant_lines_apart(spark):
         apart = sum(((p ^ q) & (2**64 - 1)).bit_count() for p, q in zip(x, y))
         assert apart <= len(a ^ b)
         assert (apart * 9 <= len(a) + len(b)) == (5 * len(a & b) >= 4 * len(a | b))
+
+
+def test_runs_of_a_row_leave_signatures_alone(spark, monkeypatch):
+    lines = spark.createDataFrame([(n, ("made-up words %d of a line that goes on " % n * 3)[:40 + n]) for n in range(9)], "doc_id long, text string")
+    found = []
+    for runs in (2, 4, 7):
+        monkeypatch.setattr(line_dedup, "RUNS_A_ROW", runs)
+        found.append(sorted(line_dedup.signed_lines(lines).collect()))
+    assert found[0] == found[1] == found[2] and len(found[0]) == 9
