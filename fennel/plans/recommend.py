@@ -30,10 +30,10 @@ def movie_genre_effects(spark: SparkSession, folder: str) -> DataFrame:
     before the strings are split, so ratings are never multiplied.
     """
     eff = _effects(spark, folder)
-    before_genre = fx.Effects(lambdas=eff.lambdas, mu=eff.mu, stages=eff.stages[:-1], tables=eff.tables)
+    before_genre = fx.Effects(lambdas=eff.lambdas, mu=eff.mu, stages=eff.stages[:-1], sums={s.name: eff.sums[s.name] for s in eff.stages[:-1]})
     strings = fx.predict(_rows(spark, folder), before_genre).groupBy("genres").agg(
         F.count("*").alias("n"), F.sum(F.col("rating") - F.col("pred_0")).alias("residual"))
-    strings = strings.join(eff.tables["genre"].select("genres", F.col("b_0").alias("whole")), "genres")
+    strings = strings.join(eff.table("genre").select("genres", F.col("b_0").alias("whole")), "genres")
     parts = F.array_distinct(F.filter(F.split("genres", r"\|"), lambda part: part != ""))
     single = strings.select("n", "residual", "whole", F.explode(
         F.when(F.size(parts) > 0, parts).otherwise(F.array(F.lit("")))).alias("genre"))
@@ -51,9 +51,9 @@ def recommend_unseen_movies(spark: SparkSession, folder: str) -> DataFrame:
     """
     def build():
         eff = _effects(spark, folder)
-        movies = (eff.tables["movie"].select("movie_id", F.col("b_0").alias("b_m"))
+        movies = (eff.table("movie").select("movie_id", F.col("b_0").alias("b_m"))
                   .join(catalogue(spark, folder).select("movie_id", "title", "genres"), "movie_id")
-                  .join(eff.tables["genre"].select("genres", F.col("b_0").alias("b_g")), "genres")
+                  .join(eff.table("genre").select("genres", F.col("b_0").alias("b_g")), "genres")
                   .select("movie_id", "title", (F.col("b_m") + F.col("b_g")).alias("liked")))
         # One row per movie of the catalogue.
         order = Window.orderBy(F.round("liked", 6).desc(), "movie_id")
@@ -65,7 +65,7 @@ def recommend_unseen_movies(spark: SparkSession, folder: str) -> DataFrame:
         unseen = F.array_except(F.sequence(F.lit(1), F.least(F.lit(last), F.size("seen") + N_RECOMMENDED)), "seen")
         chosen = seen.select("user_id", F.posexplode(F.slice(F.array_sort(unseen), 1, N_RECOMMENDED)).alias("at", "place"))
         pred = F.col("mu") + F.col("b_u") + F.col("liked")
-        return (chosen.join(places, "place").join(eff.tables["user"].select("user_id", F.col("b_0").alias("b_u")), "user_id")
+        return (chosen.join(places, "place").join(eff.table("user").select("user_id", F.col("b_0").alias("b_u")), "user_id")
                 .crossJoin(F.broadcast(eff.mu.select("mu")))
                 .select("user_id", (F.col("at") + 1).alias("rank"), "movie_id", "title",
                         F.greatest(F.lit(0.0), F.least(F.lit(5.0), pred)).alias("pred")))
