@@ -35,6 +35,16 @@ def test_passages_inside_other_lines(spark):
         assert r.n_chars_removed == sum(s.end - s.start for s in r.removed) and r.n_removed == len(r.removed)
 
 
+def test_pieces_are_shuffled_once(spark, monkeypatch):
+    """Equal pieces come together once; with many of them, what repeats is not looked up among all pieces again."""
+    monkeypatch.setattr(paragraph_dedup.minhash, "BROADCAST_ROWS", 0)
+    passage = " ".join(prose(random.Random(3), 60))
+    docs = spark.createDataFrame([(i, passage) for i in range(3)], "doc_id long, text string")
+    pieces = paragraph_dedup.repeated_pieces(docs)
+    assert not [f for f in pieces.inputFiles() if "/pieces-" in f]
+    assert {(r.doc_id, r.class_doc_id, r.removed) for r in pieces.collect()} == {(0, 0, False), (1, 0, True), (2, 0, True)}
+
+
 def test_one_text_alone_repeats_nothing(spark):
     """Prose without repeats loses nothing, and neither does one word said over and over."""
     rng = random.Random(2)
