@@ -52,3 +52,17 @@ def test_ingest_survives_restart_and_matches_batch_load(spark, odd_folder, tmp_p
     assert g.keys() == b.keys()
     for k in b:
         assert g[k][0] == b[k][0] and abs(g[k][1] - b[k][1]) < 1e-9
+
+
+def test_seen_rows_are_kept_on_disk(spark, odd_folder, tmp_path):
+    """The keys of all rows seen so far must not have to fit in memory; the session keeps its own settings."""
+    before = {name: spark.conf.get(name, None) for name in ingest.STATE_ON_DISK}
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(pq.read_table(os.path.join(odd_folder, "rating_log.parquet")).slice(0, 50), landing / "part-0.parquet")
+    fact, rejects = ingest.ingest_stream(spark, str(landing), R.catalogue(spark, odd_folder), ingest.paths_under(str(tmp_path / "p")))
+    fact.awaitTermination()
+    rejects.awaitTermination()
+    (state,) = fact.recentProgress[0].stateOperators
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert {name: spark.conf.get(name, None) for name in ingest.STATE_ON_DISK} == before
