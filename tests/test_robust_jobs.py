@@ -64,3 +64,9 @@ def test_complete_wines_are_split_after_leaving_out_nulls(spark, folder):
     rows = wine.split_table(spark, folder, complete=True).groupBy("quality_lvl").pivot("side", ["train", "test"]).count()
     for r in rows.na.fill(0).collect():
         assert r.train == math.ceil(0.8 * (r.train + r.test))
+
+
+def test_written_tables_are_compressed_with_zstd(spark):
+    """Intermediate tables are the largest part of what the rating jobs write."""
+    table = store.materialise(spark, "compressed", store.new_id(), lambda: spark.range(10).coalesce(1))
+    assert table.count() == 10 and all(name.endswith(".zstd.parquet") for name in table.inputFiles())
