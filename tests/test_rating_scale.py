@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fennel.functions.hashing import hash_key
 from fennel.operators import effects as fx
-from fennel.operators.split import leak_free_sides
+from fennel.operators.split import exact_stratified_draw, leak_free_sides
 from fennel.sources import ratings as src
 
 
@@ -37,6 +39,25 @@ def test_sides_need_no_shuffle_of_rows(spark, no_small_tables):
         (2, 1, True): "fallback", (3, 3, True): "fallback", (None, 1, True): "fallback"}
 
 
+def test_a_draw_hashes_each_row_once_to_mark_it(spark):
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("s"),
+                                    F.when(F.col("id") % 5 > 0, F.col("id") * 0.5).alias("x"))
+    drawn = exact_stratified_draw(rows, ["s"], 0.1, 7, ["id", "x"], salt="some")
+    assert plan(drawn).count("md5(") == 1
+    place = F.row_number().over(Window.partitionBy("s").orderBy(hash_key(rows, 7, "some", ["id", "x"]), "id"))
+    ranked = rows.withColumn("drawn", place <= 100)
+    assert sorted(map(str, drawn.collect())) == sorted(map(str, ranked.collect()))
+
+
+def test_a_draw_is_exact_among_equal_rows(spark):
+    rows = spark.range(40).select(F.lit("a").alias("s"), F.lit(1).alias("x")).unionByName(
+        spark.range(3).select(F.lit(None).alias("s"), F.lit(1).alias("x")))
+    for p, counts in ((0.0, {"a": 0, None: 0}), (0.5, {"a": 20, None: 2}), (1.0, {"a": 40, None: 3})):
+        drawn = exact_stratified_draw(rows, ["s"], p, 1, ["x"])
+        assert {r["s"]: r["n"] for r in drawn.groupBy("s").agg(F.count_if("drawn").alias("n")).collect()} == counts
+        assert drawn.count() == 43
+
+
 def test_rejected_log_rows_need_no_shuffle(spark, no_small_tables):
     at = dt.datetime(2001, 1, 1)
     log = spark.createDataFrame([(1, 1, 3.0, 10, at), (1, 1, 3.0, 10, at), (1, 9, 3.0, 10, at), (1, 1, None, 10, at)],
