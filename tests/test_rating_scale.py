@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fennel.functions.hashing import hash_key
 from fennel.operators import effects as fx
-from fennel.operators.split import exact_stratified_draw, leak_free_sides
+from fennel.operators.split import exact_stratified_draw, leak_free_sides, quantile_strata
 from fennel.sources import ratings as src
 
 
@@ -39,6 +39,14 @@ def test_sides_need_no_shuffle_of_rows(spark, no_small_tables):
         (2, 1, True): "fallback", (3, 3, True): "fallback", (None, 1, True): "fallback"}
 
 
+def test_cut_points_of_strata_are_computed_once(spark):
+    rows = spark.createDataFrame([(x,) for x in (1.0, 1.0, 2.0, 3.0, 4.0, 4.5, 5.0, 5.0, 5.0, None)], "x double")
+    found = quantile_strata(rows, "x")
+    assert "percentile" not in plan(found)
+    # Quartiles 2, 4 and 5; the largest value is 5, too.
+    assert {r["x"]: r["stratum"] for r in found.collect()} == {1.0: 1, 2.0: 1, 3.0: 2, 4.0: 2, 4.5: 3, 5.0: 3, None: None}
+
+
 def test_a_draw_hashes_each_row_once_to_mark_it(spark):
     rows = spark.range(3000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("s"),
                                     F.when(F.col("id") % 5 > 0, F.col("id") * 0.5).alias("x"))
